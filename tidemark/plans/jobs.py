@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import classify, clean, lookups, reshape, report, validity, versions
+from tidemark.operators import (audit, classify, clean, families, in_force, lookups, reshape, report, summary,
+                                validity, versions)
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, work_root
 from tidemark.sources.history_store import read_history, read_quarantine, write_history, write_quarantine
 from tidemark.sources.tables import Tables, read_tables, require_export_columns
 
@@ -158,3 +159,150 @@ def history_diff(spark: SparkSession, folder: str) -> DataFrame:
 def zone_fix_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return versions.zone_fix_audit(require_export_columns(t.reg_export), t.zone_fixes)
+
+
+# --- audits -------------------------------------------------------------------------------------
+
+def unknown_types(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.unknown_types(_clean(t), t.mgmt_types)
+
+
+def unknown_zones(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.unknown_zones(_clean(t), t.zone_names)
+
+
+def unknown_plans(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.unknown_plans(_clean(t), t.fishery_plans)
+
+
+def field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.field_profile(_export(spark, folder))
+
+
+def bad_date_values(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.bad_date_values(_export(spark, folder))
+
+
+def end_before_start(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.end_before_start(current_history(spark, folder))
+
+
+def species_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.species_code_conflicts(_clean(_tables(spark, folder)))
+
+
+def category_type_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.category_type_mismatch(_clean(t), t.mgmt_types)
+
+
+def sector_token_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.sector_token_audit(_clean(_tables(spark, folder)))
+
+
+def impossible_part_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.impossible_part_dates(_clean(_tables(spark, folder)))
+
+
+def approx_frequent_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.approx_frequent_zones(_clean(_tables(spark, folder)))
+
+
+# --- counts over the merged history -------------------------------------------------------------
+
+def regulations_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.regulations_per_year(current_history(spark, folder))
+
+
+def top_species_per_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.top_species_per_plan(current_history(spark, folder))
+
+
+def species_regulation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.species_regulation_counts(current_history(spark, folder))
+
+
+def zone_regulation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.zone_regulation_counts(current_history(spark, folder))
+
+
+def sector_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.sector_pivot(current_history(spark, folder))
+
+
+def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.category_rollup(current_history(spark, folder))
+
+
+def type_adjustment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.type_adjustment_counts(current_history(spark, folder))
+
+
+def status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.status_mix(current_history(spark, folder))
+
+
+def citation_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.citation_volume_counts(current_history(spark, folder))
+
+
+def plan_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.plan_date_range(current_history(spark, folder))
+
+
+def regulations_removed_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.regulations_removed_by_year(current_history(spark, folder))
+
+
+def weekday_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.weekday_rule_counts(current_history(spark, folder))
+
+
+def cluster_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.cluster_timeline(current_history(spark, folder))
+
+
+def rule_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.rule_duration_stats(current_history(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.approx_duration_quantiles(current_history(spark, folder))
+
+
+def approx_distinct_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.approx_distinct_by_plan(read_history(spark, publish_history(spark, folder)))
+
+
+# --- in force -----------------------------------------------------------------------------------
+
+def rules_in_force_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.rules_in_force_on_date(current_history(spark, folder))
+
+
+def in_force_register(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.in_force_register(current_history(spark, folder))
+
+
+def in_force_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.in_force_by_year(current_history(spark, folder))
+
+
+def daily_in_force_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.daily_in_force_counts(current_history(spark, folder))
+
+
+def overlapping_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.overlapping_rule_counts(current_history(spark, folder))
+
+
+def rule_succession(spark: SparkSession, folder: str) -> DataFrame:
+    return in_force.rule_succession(current_history(spark, folder))
+
+
+def rule_families(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return families.rule_families(current_history(spark, folder))
