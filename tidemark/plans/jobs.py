@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import (audit, classify, clean, families, in_force, lookups, reshape, report, summary,
                                 validity, versions)
+from tidemark.plans import merge
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
 from tidemark.session import new_work_dir, work_root
@@ -306,3 +307,18 @@ def rule_succession(spark: SparkSession, folder: str) -> DataFrame:
 def rule_families(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     return families.rule_families(current_history(spark, folder))
+
+
+# --- merged history -----------------------------------------------------------------------------
+
+def merged_store(spark: SparkSession, folder: str, buckets: int = merge.DEFAULT_BUCKETS) -> merge.MergedHistory:
+    """Merges every export file of the folder into a new merged history and returns it."""
+    t = _tables(spark, folder)
+    work_root(spark)
+    store = merge.MergedHistory(new_work_dir(spark, "merged"), t.zone_fixes, t.mgmt_types, t.zone_names, buckets)
+    merge.upsert_export(spark, store, require_export_columns(t.reg_export))
+    return store
+
+
+def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.history(spark, merged_store(spark, folder))
