@@ -607,6 +607,46 @@ FROM (SELECT DISTINCT fmp, sector_use, spp_name, management_type_use, regulation
 WINDOW w AS (PARTITION BY fmp, sector_use, spp_name, management_type_use ORDER BY start_date, regulation_id)
 """)
 
+_START_KEYS = "management_status, effective_date, start_year, start_month, start_day, start_time, start_day_of_week"
+_END_KEYS = "management_status, ineffective_date, end_year, end_month, end_day, end_time, end_day_of_week"
+_NULL_COLUMNS = ", ".join(f"NULL::{t} AS {c}" for c, t in [
+    ("regulation_id", "BIGINT"), ("fmp", "VARCHAR"), ("sector", "VARCHAR"), ("management_category", "VARCHAR"),
+    ("management_type", "VARCHAR"), ("value", "VARCHAR"), ("fr_citation", "VARCHAR")])
+
+
+def _validity_select(keys: str, others: str, columns: str) -> str:
+    return f"""
+WITH history_input AS (SELECT DISTINCT {keys}, {others}, {_NULL_COLUMNS} FROM ({CLEAN_EXPORT_SQL})),
+derived AS ({_DERIVED}), dated AS ({_DATED}),
+expanded AS (SELECT * FROM ({_EXPANDED}))
+SELECT DISTINCT {columns} FROM expanded
+"""
+
+
+START_FIELDS_SQL = _validity_select(
+    _START_KEYS,
+    "NULL::DATE AS ineffective_date, NULL::INT AS end_year, NULL::INT AS end_month, NULL::INT AS end_day, "
+    "NULL::VARCHAR AS end_time, NULL::VARCHAR AS end_day_of_week",
+    f"{_START_KEYS}, start_weekday, start_date, start_day_use, start_time_use, start_day_of_week_use")
+
+END_FIELDS_SQL = _validity_select(
+    _END_KEYS,
+    "NULL::DATE AS effective_date, NULL::INT AS start_year, NULL::INT AS start_month, NULL::INT AS start_day, "
+    "NULL::VARCHAR AS start_time, NULL::VARCHAR AS start_day_of_week",
+    f"{_END_KEYS}, end_weekday, end_date, end_day_use, end_month_use, end_year_use, end_time_use, "
+    "end_day_of_week_use")
+
+PLAN_CHARTS_SQL = _on_built(f"""
+SELECT fmp, list({{'sector_use': sector_use, 'management_category': management_category, 'nrecs': nrecs,
+                  'perc': perc, 'labels': labels, 'y_min': y_min, 'y_mid': y_mid, 'y_max': y_max}}
+                 ORDER BY sector_use NULLS FIRST, management_category NULLS FIRST) AS slices
+FROM (SELECT *, (cum - nrecs) / tot AS y_min, (cum - nrecs / 2) / tot AS y_mid, cum / tot AS y_max
+      FROM (SELECT *, sum(nrecs) OVER (PARTITION BY fmp, sector_use ORDER BY management_category DESC NULLS FIRST
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+            FROM ({_SHARES})))
+GROUP BY fmp
+""")
+
 UPSERT_HISTORY_SQL = CURRENT_HISTORY_SQL
 
 
@@ -666,5 +706,8 @@ def all_sql() -> dict[str, str]:
         "daily_in_force_counts": DAILY_IN_FORCE_COUNTS_SQL,
         "overlapping_rule_counts": OVERLAPPING_RULE_COUNTS_SQL,
         "rule_succession": RULE_SUCCESSION_SQL,
+        "start_fields": START_FIELDS_SQL,
+        "end_fields": END_FIELDS_SQL,
+        "plan_charts": PLAN_CHARTS_SQL,
     }
     return named
