@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import (audit, classify, clean, families, in_force, lookups, reshape, report, summary,
-                                validity, versions)
+from tidemark.operators import (audit, classify, clean, families, in_force, lookups, predict, recurring, reshape,
+                                report, summary, validity, versions)
 from tidemark.plans import merge
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
@@ -322,3 +322,17 @@ def merged_store(spark: SparkSession, folder: str, buckets: int = merge.DEFAULT_
 
 def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge.history(spark, merged_store(spark, folder))
+
+
+# --- recurring rules and categories -------------------------------------------------------------
+
+def recurring_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    return recurring.recurring_occurrences(current_history(spark, folder))
+
+
+def closed_days_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return recurring.closed_days_per_year(current_history(spark, folder))
+
+
+def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    return predict.predict_missing_category(current_history(spark, folder))
