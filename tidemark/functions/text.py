@@ -13,12 +13,12 @@ DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 def blank_or_na_to_null(c: Column) -> Column:
     """'' and the exact text 'NA' become null; everything else, ' ' included, is kept."""
-    return F.when(c.isin("", "NA"), F.lit(None).cast("string")).otherwise(c)
+    return F.nullif(F.nullif(c, F.lit("")), F.lit("NA"))
 
 
 def na_to_null(c: Column) -> Column:
     """The exact text 'NA' becomes null; blanks are kept."""
-    return F.when(c == "NA", F.lit(None).cast("string")).otherwise(c)
+    return F.nullif(c, F.lit("NA"))
 
 
 def clean_species_code(c: Column) -> Column:
