@@ -16,9 +16,14 @@ ID = "regulation_id"
 MAX_ROUNDS = 64
 
 
+def _linking_rows(history: DataFrame) -> DataFrame:
+    """The distinct (id, cluster, citation, effective date, plan) of the history: the fan-out removed."""
+    return history.where(F.col(ID).isNotNull()).select(ID, "cluster", "fr_citation", "effective_date", "fmp").distinct()
+
+
 def family_links(history: DataFrame) -> DataFrame:
     """Edges (src, dst), src > dst, joining each member of a cluster or rulemaking to its smallest id."""
-    rows = history.where(F.col(ID).isNotNull())
+    rows = _linking_rows(history)
     by_cluster = rows.where(F.col("cluster").isNotNull()).select(
         F.struct(F.lit("c").alias("kind"), F.col("cluster").cast("string").alias("a"),
                  F.lit(None).cast("date").alias("b"), F.lit(None).cast("string").alias("c")).alias("_key"), ID)
@@ -66,8 +71,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 def rule_families(history: DataFrame) -> DataFrame:
     """Each regulation with its family id (the smallest id in it) and the family's size."""
-    ids = history.where(F.col(ID).isNotNull()).select(ID).distinct()
-    labels = connected_components(family_links(history)).withColumnRenamed("node", ID)
+    # read twice, for the ids and for the links: materialized once
+    rows = _linking_rows(history).checkpoint()
+    ids = rows.select(ID).distinct()
+    labels = connected_components(family_links(rows)).withColumnRenamed("node", ID)
     labelled = ids.join(labels, ID, "left").select(ID, F.coalesce("component", ID).alias("family_id"))
     sizes = labelled.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_size"))
     return labelled.join(sizes, "family_id").select(ID, "family_id", "family_size")

@@ -293,10 +293,12 @@ def in_force_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_in_force_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return in_force.daily_in_force_counts(current_history(spark, folder))
 
 
 def overlapping_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return in_force.overlapping_rule_counts(current_history(spark, folder))
 
 
