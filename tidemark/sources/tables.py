@@ -71,8 +71,8 @@ def windows_1252_text(c: Column) -> Column:
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Reads a Windows-1252 CSV with a header as all-text columns.
 
-    Blank fields stay '' and null is never produced from text, so blank and 'NA' remain apart,
-    as the export delivers them. Quoted commas, quotes and newlines stay inside their field.
+    Blank fields read as '' and 'NA' stays text, so blank and 'NA' remain apart, as the export
+    delivers them. Quoted commas, quotes and newlines stay inside their field.
     `multiline` files cannot be split; turn it off for exports without embedded newlines.
     """
     raw = (
@@ -80,12 +80,11 @@ def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) ->
         .option("encoding", "ISO-8859-1")
         .option("multiLine", multiline)
         .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .option("inferSchema", False)
         .csv(path)
     )
-    return raw.select(*[windows_1252_text(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    # A CSV field cannot be null, only empty; Spark reads an unquoted empty field as null.
+    return raw.select(*[F.coalesce(windows_1252_text(F.col(f"`{c}`")), F.lit("")).alias(c) for c in raw.columns])
 
 
 def read_export_csv(spark: SparkSession, path: str, *, exported_at: str | None = None,
