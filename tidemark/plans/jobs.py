@@ -313,10 +313,12 @@ def rule_families(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- merged history -----------------------------------------------------------------------------
 
-def merged_store(spark: SparkSession, folder: str, buckets: int = merge.DEFAULT_BUCKETS) -> merge.MergedHistory:
-    """Merges every export file of the folder into a new merged history and returns it."""
+def merged_store(spark: SparkSession, folder: str, buckets: int | None = None) -> merge.MergedHistory:
+    """Merges every export file of the folder into a new merged history and returns it; the
+    bucket count follows the export's size unless given."""
     t = _tables(spark, folder)
     work_root(spark)
+    buckets = buckets or merge.buckets_for(t.reg_export)
     store = merge.MergedHistory(new_work_dir(spark, "merged"), t.zone_fixes, t.mgmt_types, t.zone_names, buckets)
     merge.upsert_export(spark, store, require_export_columns(t.reg_export))
     return store
