@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, taken from spark.checkpoint.dir.
 
     Executors can be lost at any time, so every table this library writes lives on the same
-    shared storage that holds reliable checkpoints, never on a machine-local folder.
+    shared storage that holds reliable checkpoints. Only a local session, whose tasks all run on
+    one machine, falls back to a new local folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # a local session runs on one machine, whose disk every task reaches
+        root = tempfile.mkdtemp(prefix="tidemark-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
