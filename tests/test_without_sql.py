@@ -198,3 +198,27 @@ def test_merging_file_by_file_equals_one_merge_and_is_idempotent(spark, data_dir
     merge.merge_files(spark, one, export, files[:2])
     assert _sorted_rows(merge.history(spark, one)) == before
     assert _sorted_rows(merge.state(spark, one)) == _sorted_rows(jobs.current_regulations(spark, folder))
+
+
+def test_change_log_of_one_regulation_spread_over_all_tasks(spark):
+    # made-up: one regulation with 400 versions (values cycle, some null) plus two small ones
+    base = dt.datetime(2020, 1, 1)
+    rows = [dict(regulation_id=7, last_modified=base + dt.timedelta(hours=i),
+                 value=None if i % 5 == 0 else str(i % 3), notes=str(i // 7)) for i in range(400)]
+    rows += [dict(regulation_id=3, last_modified=base, value="A"), dict(regulation_id=3, last_modified=base
+                                                                     + dt.timedelta(days=1), value="B"),
+             dict(regulation_id=9, last_modified=base, value="X")]
+    from tidemark.operators.versions import field_changes
+    export = export_rows(spark, rows)
+    got = sorted((r[0], r[1], r[2], r[3], r[4]) for r in field_changes(export, ["value", "notes"]).collect())
+    want = []
+    by_id = defaultdict(list)
+    for r in rows:
+        by_id[r["regulation_id"]].append(r)
+    for rid, versions in by_id.items():
+        versions.sort(key=lambda r: r["last_modified"])
+        for old, new in zip(versions, versions[1:]):
+            for f in ("value", "notes"):
+                if old.get(f) != new.get(f):
+                    want.append((rid, new["last_modified"], f, old.get(f), new.get(f)))
+    assert got == sorted(want, key=lambda t: (t[0], t[1], t[2], str(t[3]), str(t[4])))

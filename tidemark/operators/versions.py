@@ -108,23 +108,54 @@ def export_batch_summary(export: DataFrame) -> DataFrame:
     )
 
 
+def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Adds `_has_prev` and, for each of `columns`, `_prev_<c>`: whether the row has a previous
+    row of the same key in `order`, and that row's values.
+
+    The rows are range-partitioned by (key, order), so the rows of one key can span several
+    tasks however many there are. `lag` runs within (task, key); the first row of each such piece
+    takes the last row of the nearest earlier non-empty task when it has the same key, from a
+    table with one row per task. The partitioned rows are checkpointed, so every use sees the
+    same split and row ids.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (rows.repartitionByRange(parts, key, *order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint()
+              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    w = Window.partitionBy("_part", key).orderBy(*order)
+    local = ranged.select("*", F.row_number().over(w).alias("_n"),
+                          *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns])
+    order_key = F.struct(*[F.col(c) for c in [key, *order]])
+    lasts = ranged.groupBy("_part").agg(F.max_by(F.struct(key, *columns), order_key).alias("_last"))
+    # one row per task, so its size is bounded by the number of tasks
+    previous = lasts.select(F.col("_part").alias("_p"), F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    firsts = local.where(F.col("_n") == 1).select("_row", "_part", key)
+    carried = (firsts.join(F.broadcast(previous), firsts["_part"] == previous["_p"])
+               .where(F.col("_carry")[key] == F.col(key)))
+    fill = carried.select("_row", F.lit(True).alias("_carried"),
+                          *[F.col("_carry")[c].alias(f"_carry_{c}") for c in columns])
+    out = local.join(fill, "_row", "left")
+    first = F.col("_n") == 1
+    return out.select(
+        *rows.columns,
+        (~first | F.coalesce(F.col("_carried"), F.lit(False))).alias("_has_prev"),
+        *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"_prev_{c}") for c in columns])
+
+
 def field_changes(export: DataFrame, fields: list[str] = TRACKED_FIELDS) -> DataFrame:
-    """Change log: for consecutive saved versions of a regulation, each tracked field whose text changed."""
+    """Change log: for consecutive saved versions of a regulation, each tracked field whose text changed.
+
+    Consecutive versions are found by `with_previous`, so a regulation with very many versions
+    is still spread over several tasks.
+    """
     versions = export.where(F.col("regulation_id").isNotNull() & F.col("last_modified").isNotNull()).distinct()
     rest = [c for c in versions.columns if c not in ("regulation_id", "last_modified", "exported_at")]
-    w = Window.partitionBy("regulation_id").orderBy(
-        F.col("last_modified").asc(), F.col("exported_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest]
-    )
-    paired = versions.select(
-        "regulation_id", "last_modified",
-        *[F.col(f).alias(f"_new_{f}") for f in fields],
-        *[F.lag(f).over(w).alias(f"_old_{f}") for f in fields],
-        F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1)
+    paired = with_previous(versions, "regulation_id", ["last_modified", "exported_at", *rest], fields)
+    paired = paired.where(F.col("_has_prev"))
     changes = F.array(*[
-        F.when(~F.col(f"_old_{f}").eqNullSafe(F.col(f"_new_{f}")),
-               F.struct(F.lit(f).alias("column"), F.col(f"_old_{f}").alias("old_value"),
-                        F.col(f"_new_{f}").alias("new_value")))
+        F.when(~F.col(f"_prev_{f}").eqNullSafe(F.col(f)),
+               F.struct(F.lit(f).alias("column"), F.col(f"_prev_{f}").alias("old_value"),
+                        F.col(f).alias("new_value")))
         for f in fields
     ])
     return paired.select("regulation_id", "last_modified", F.inline(F.filter(changes, lambda x: x.isNotNull())))

@@ -146,6 +146,7 @@ def export_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return versions.field_changes(_export(spark, folder))
 
 
