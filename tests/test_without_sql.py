@@ -222,3 +222,24 @@ def test_change_log_of_one_regulation_spread_over_all_tasks(spark):
                 if old.get(f) != new.get(f):
                     want.append((rid, new["last_modified"], f, old.get(f), new.get(f)))
     assert got == sorted(want, key=lambda t: (t[0], t[1], t[2], str(t[3]), str(t[4])))
+
+
+def test_sessions_of_one_regulation_spread_over_all_tasks(spark):
+    # made-up: one regulation saved 300 times with gaps of 1 to 11 days, plus one other regulation
+    from tidemark.operators.versions import edit_sessions
+    base = dt.datetime(2020, 1, 1)
+    times, t = [], base
+    for i in range(300):
+        t += dt.timedelta(days=1 + (i * 7) % 11)
+        times.append(t)
+    rows = [dict(regulation_id=5, last_modified=x) for x in times] + [dict(regulation_id=6, last_modified=base)]
+    got = sorted(tuple(r) for r in edit_sessions(export_rows(spark, rows)).collect())
+    want, start, prev, n = [], times[0], times[0], 1
+    for x in times[1:]:
+        if (x - prev).total_seconds() > 7 * 24 * 3600:
+            want.append((5, start, prev, n))
+            start, n = x, 0
+        prev, n = x, n + 1
+    want.append((5, start, prev, n))
+    want.append((6, base, base, 1))
+    assert got == sorted(want)

@@ -110,7 +110,8 @@ def export_batch_summary(export: DataFrame) -> DataFrame:
 
 def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
     """Adds `_has_prev` and, for each of `columns`, `_prev_<c>`: whether the row has a previous
-    row of the same key in `order`, and that row's values.
+    row of the same key in `order`, and that row's values; and `_part`, the number of the range
+    the row fell in (ranges are in (key, order) order, so rows of a lower range come earlier).
 
     The rows are range-partitioned by (key, order), so the rows of one key can span several
     tasks however many there are. `lag` runs within (task, key); the first row of each such piece
@@ -137,7 +138,7 @@ def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str
     out = local.join(fill, "_row", "left")
     first = F.col("_n") == 1
     return out.select(
-        *rows.columns,
+        *rows.columns, "_part",
         (~first | F.coalesce(F.col("_carried"), F.lit(False))).alias("_has_prev"),
         *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"_prev_{c}") for c in columns])
 
@@ -162,20 +163,33 @@ def field_changes(export: DataFrame, fields: list[str] = TRACKED_FIELDS) -> Data
 
 
 def edit_sessions(export: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Bursts of saves per regulation: a new session starts after more than `gap_seconds` of quiet."""
+    """Bursts of saves per regulation: a new session starts after more than `gap_seconds` of quiet.
+
+    Each save learns its predecessor from `with_previous`, so a regulation with very many saves is
+    still spread over several tasks. A save's session starts at the latest session start at or
+    before it: a running maximum within (task, regulation), completed by the latest start of the
+    regulation's earlier tasks, taken from a window over at most one row per task.
+    """
     saves = (export.where(F.col("regulation_id").isNotNull() & F.col("last_modified").isNotNull())
              .select("regulation_id", "last_modified").distinct())
-    w = Window.partitionBy("regulation_id").orderBy("last_modified")
-    gap = F.unix_micros("last_modified") - F.unix_micros(F.lag("last_modified").over(w))
-    starts = saves.withColumn("_start", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("regulation_id", "_session").agg(
-        F.min("last_modified").alias("session_start"),
-        F.max("last_modified").alias("session_end"),
-        F.count(F.lit(1)).alias("saves"),
-    ).drop("_session")
+    paired = with_previous(saves, "regulation_id", ["last_modified"], ["last_modified"])
+    gap = F.unix_micros("last_modified") - F.unix_micros("_prev_last_modified")
+    starts = paired.select(
+        "regulation_id", "last_modified", "_part",
+        F.when(~F.col("_has_prev") | (gap > F.lit(gap_seconds * 1_000_000)), F.col("last_modified")).alias("_start"))
+    starts = starts.checkpoint()
+    local_w = (Window.partitionBy("_part", "regulation_id").orderBy("last_modified")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = starts.withColumn("_local_start", F.max("_start").over(local_w))
+    per_part = starts.groupBy("_part", "regulation_id").agg(F.max("_start").alias("_part_start"))
+    earlier = (Window.partitionBy("regulation_id").orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_part.select("_part", "regulation_id", F.max("_part_start").over(earlier).alias("_carry"))
+    sessions = local.join(carry, ["_part", "regulation_id"]).select(
+        "regulation_id", "last_modified", F.coalesce("_local_start", "_carry").alias("session_start"))
+    return sessions.groupBy("regulation_id", "session_start").agg(
+        F.max("last_modified").alias("session_end"), F.count(F.lit(1)).alias("saves")).select(
+        "regulation_id", "session_start", "session_end", "saves")
 
 
 def history_diff(export: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:

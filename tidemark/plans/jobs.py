@@ -151,6 +151,7 @@ def field_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return versions.edit_sessions(_export(spark, folder))
 
 
