@@ -117,12 +117,13 @@ def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str
     tasks however many there are. `lag` runs within (task, key); the first row of each such piece
     takes the last row of the nearest earlier non-empty task when it has the same key, from a
     table with one row per task. The partitioned rows are checkpointed, so every use sees the
-    same split and row ids.
+    same split and the same row ids.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # row ids taken over checkpointed data are the same on every read of it
     ranged = (rows.repartitionByRange(parts, key, *order)
               .withColumn("_part", F.spark_partition_id()).checkpoint()
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("_row", F.monotonically_increasing_id()))
     w = Window.partitionBy("_part", key).orderBy(*order)
     local = ranged.select("*", F.row_number().over(w).alias("_n"),
                           *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns])
