@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import minhash, packing, tokens
+from tidemark.llm import minhash, packing, tokens, wordtable
 from tidemark.llm.storage import read_table, written
 
 SEQUENCE_TOKENS = 1024
@@ -36,6 +36,12 @@ def packed(documents: DataFrame, tokenizers: str | None = None, with_ids: bool =
     return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
 
 
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text they decode to."""
+    return wordtable.encode_and_decode(
+        read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json", tokenizers))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"), part=85)
