@@ -11,8 +11,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import minhash, packing, tokens, wordtable
+from tidemark.llm import language, minhash, packing, tokens, wordtable
 from tidemark.llm.storage import read_table, written
 
 SEQUENCE_TOKENS = 1024
@@ -42,6 +43,12 @@ def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None =
         read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json", tokenizers))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the documents, by id, is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return language.identify_languages(read_table(spark, folder, "documents"), held_out)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"), part=85)

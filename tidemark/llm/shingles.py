@@ -52,7 +52,7 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and n + 1 text offsets of a string column; null reads as empty text."""
     column = column.cast(pa.large_string()).fill_null("")
     if len(column) == 0:
@@ -68,7 +68,7 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
     Byte positions count from the start of the word's own text.
     """
-    data, offsets = _buffers(column)
+    data, offsets = text_bytes(column)
     codes, separates = _byte_codes()
     hashes, starts, ends = [], [], []
     begin = 0
