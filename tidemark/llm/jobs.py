@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, minhash, packing, quality, tokens, wordtable
+from tidemark.llm import language, minhash, packing, passages, quality, tokens, wordtable
 from tidemark.llm.storage import read_table, written
 
 SEQUENCE_TOKENS = 1024
@@ -49,6 +49,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(read_table(spark, folder, "documents"), held_out)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has as well."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, and whether it is good enough to keep."""
     return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

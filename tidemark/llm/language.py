@@ -121,6 +121,24 @@ def train_network(labelled: DataFrame) -> ByteNetwork | None:
     return network
 
 
+def _predicted(network: ByteNetwork | None, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Label and score of every text; `und` and 0 where there is no letter or no network."""
+    text = column.cast(pa.large_string()).fill_null("")
+    lettered = pc.match_substring_regex(text, r"\pL").to_numpy(zero_copy_only=False)
+    names, scores = np.full(len(text), "und", object), np.zeros(len(text))
+    if network and lettered.any():
+        windows, counts = _windows(*text_bytes(text))
+        chances = network.probabilities(windows).astype(float)
+        rows = np.flatnonzero(counts)
+        firsts = np.concatenate([[0], np.cumsum(counts[rows])[:-1]])
+        evidence = np.add.reduceat(np.log(chances + 1e-9), firsts, axis=0).argmax(axis=1)
+        means = np.add.reduceat(chances, firsts, axis=0) / counts[rows, None]
+        names[rows] = np.array(network.languages, object)[evidence]
+        scores[rows] = np.clip(means[np.arange(len(rows)), evidence], 0, 1)
+        names[~lettered], scores[~lettered] = "und", 0.0
+    return names, scores
+
+
 def identify_languages(documents: DataFrame, held_out: Column) -> DataFrame:
     """Predicts the language of every whole text.
 
@@ -134,23 +152,24 @@ def identify_languages(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text = batch.column("text").cast(pa.large_string()).fill_null("")
-            lettered = pc.match_substring_regex(text, r"\pL").to_numpy(zero_copy_only=False)
-            names = np.full(batch.num_rows, "und", object)
-            scores = np.zeros(batch.num_rows)
-            if network and lettered.any():
-                windows, counts = _windows(*text_bytes(text))
-                chances = network.probabilities(windows).astype(float)
-                rows = np.flatnonzero(counts)
-                firsts = np.concatenate([[0], np.cumsum(counts[rows])[:-1]])
-                evidence = np.add.reduceat(np.log(chances + 1e-9), firsts, axis=0).argmax(axis=1)
-                means = np.add.reduceat(chances, firsts, axis=0) / counts[rows, None]
-                names[rows] = np.array(network.languages, object)[evidence]
-                scores[rows] = np.clip(means[np.arange(len(rows)), evidence], 0, 1)
-                names[~lettered], scores[~lettered] = "und", 0.0
+            names, scores = _predicted(network, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(names, pa.string()), pa.array(scores)],
                 ["doc_id", "held_out", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text").mapInArrow(
         predict, "doc_id long, held_out boolean, lang_pred string, score double")
+
+
+def keep_identified(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` whose text is in a language that can be told, with all columns.
+
+    Texts without letters go; so do all texts if no row has a label to learn from.
+    """
+    network = train_network(documents)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(_predicted(network, batch.column("text"))[0] != "und", pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -23,6 +23,7 @@ ROUNDS = 3
 SURE = 0.97
 PASSES = 120
 METADATA_BUCKETS = 1 << 10
+LEAST_SCORE = 0.35
 
 
 @dataclass
@@ -190,7 +191,13 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "words", "text_dense", "tags", "tag_dense"])
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, least: float = 0.35) -> DataFrame:
+def _scores(model: QualityModel | None, batch: pa.RecordBatch) -> np.ndarray:
+    found = model.scores(batch) if model else np.ones(batch.num_rows)
+    found[np.diff(hashed_words(batch.column("text"))[3]) == 0] = 0.0
+    return found
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """Scores every document between 0 (reject) and 1 (clean).
 
     `documents` needs doc_id, text, source, lang and n_chars; `labels` needs doc_id, quality and
@@ -198,14 +205,24 @@ def score_quality(documents: DataFrame, labels: DataFrame, least: float = 0.35)
     count as absent; a document without words has score 0 and is rejected. Without labels of both
     kinds all other documents score 1. An empty table gives no rows.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang", "n_chars")
     model = train(documents, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = model.scores(batch) if model else np.ones(batch.num_rows)
-            found[np.diff(hashed_words(batch.column("text"))[3]) == 0] = 0.0
+            found = _scores(model, batch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found), pa.array(found >= least)], ["doc_id", "score", "kept"])
 
-    return documents.mapInArrow(score, "doc_id long, score double, kept boolean")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang", "n_chars").mapInArrow(
+        score, "doc_id long, score double, kept boolean")
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of `documents` that `score_quality` keeps, with all their columns."""
+    model = train(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(_scores(model, batch) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -53,8 +53,8 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes and n + 1 text offsets of a string column; null reads as empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """UTF-8 bytes and n + 1 text offsets of a string or binary column; null reads as empty text."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
