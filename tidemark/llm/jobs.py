@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html, language, minhash, neighbours, packing, passages, quality, tokens, vector_links, wordtable
+from tidemark.llm import html, language, licences, minhash, neighbours, packing, passages, quality, tokens, vector_links, wordtable
 from tidemark.llm.storage import read_table, written
 
 SEQUENCE_TOKENS = 1024
@@ -77,3 +77,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html.extract_text(read_table(spark, folder, "pages"))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document, with the licence family that they name."""
+    return licences.licence_statements(read_table(spark, folder, "documents"))
