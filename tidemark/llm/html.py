@@ -231,7 +231,8 @@ def train_shapes(pages: DataFrame) -> np.ndarray:
         return prior
     x = np.array(rows.column("shape").to_pylist())
     y, n = rows.column("content").to_numpy().astype(float), rows.column("count").to_numpy().astype(float)
-    n *= np.where(y > 0, 0.5 / max(n[y > 0].sum(), 1), 0.5 / max(n[y == 0].sum(), 1)) * 100
+    strength = min(n.sum() / 10, 100)  # a few blocks barely move the prior
+    n *= np.where(y > 0, 0.5 / max(n[y > 0].sum(), 1), 0.5 / max(n[y == 0].sum(), 1)) * strength
     weights = prior.copy()
     for _ in range(20):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
