@@ -243,3 +243,41 @@ def test_sessions_of_one_regulation_spread_over_all_tasks(spark):
     want.append((5, start, prev, n))
     want.append((6, base, base, 1))
     assert got == sorted(want)
+
+
+def test_recurring_seasons_keep_to_the_calendar(spark):
+    # made-up rules: an early end, day 31 in a short month, a month 13, a rule of the latest year
+    rows = [
+        dict(management_status="SEASONAL", effective_date="6/1/2020", ineffective_date="8/10/2021", start_month="11",
+             start_day="1", end_month="5", end_day="15", end_time="12:01:00 AM"),
+        dict(management_status="SEASONAL", effective_date="1/1/2021", ineffective_date="12/31/2021", start_month="2",
+             start_day="1", end_month="4", end_day="31"),
+        dict(management_status="SEASONAL", effective_date="1/1/2021", start_month="13", start_day="1", end_month="4",
+             end_day="1"),
+        dict(management_status="DAILY", effective_date="1/15/2025", ineffective_date="1/20/2025"),
+    ]
+    exported = dict(exported_at=dt.datetime(2025, 2, 1))
+    history = build_history(export_rows(spark, [r | exported for r in rows]), empty_fixes(spark), type_lookup(spark),
+                            zone_lookup(spark))
+    got = sorted((r["regulation_id"], r["occurrence_start"], r["occurrence_end"])
+                 for r in recurring.recurring_occurrences(history).collect())
+    D = dt.date
+    assert got == [(1, D(2020, 11, 1), D(2021, 5, 14)), (2, D(2021, 2, 1), D(2021, 4, 30)),
+                   (4, D(2025, 1, 15), D(2025, 1, 20))]
+
+
+def test_components_join_nodes_with_several_links(spark):
+    links = [(4, 1), (5, 2), (4, 3), (5, 3)]
+    found = families.connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
+    assert {(r["node"], r["component"]) for r in found} == {(n, 1) for n in range(1, 6)}
+
+
+def test_files_of_equal_export_time_and_late_files_are_merged(spark, data_dir):
+    t = read_tables(spark, f"{data_dir}/sf0.001")
+    time = dt.datetime(2024, 1, 1)
+    export = export_rows(spark, [dict(regulation_id=i, source_file=f"{i}.csv", exported_at=time - dt.timedelta(days=i == 3))
+                                 for i in (1, 2, 3)])
+    store = merge.MergedHistory(new_work_dir(spark, "equal"), t.zone_fixes, t.mgmt_types, t.zone_names, 4)
+    merge.merge_files(spark, store, export, [("1.csv", time)])
+    assert merge.upsert_export(spark, store, export) == 2
+    assert {r[0] for r in merge.state(spark, store).select("regulation_id").collect()} == {1, 2, 3}

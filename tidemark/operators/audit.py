@@ -10,15 +10,13 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import is_impossible_date, parse_export_date
 from tidemark.operators.reshape import sector_tokens
 from tidemark.schema import KNOWN_SECTORS
-from tidemark.session import LOOKUP_BROADCAST_ROWS, sized_broadcast
 
 ID = "regulation_id"
 
 
 def _unknown_keys(clean: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
     """Distinct non-null values of `column` with no exactly equal value in the reference table."""
-    keys = sized_broadcast(known.select(F.col(known_column).alias(column)).where(F.col(column).isNotNull())
-                           .distinct(), LOOKUP_BROADCAST_ROWS)
+    keys = known.select(F.col(known_column).alias(column)).where(F.col(column).isNotNull()).distinct()
     missing = clean.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
     return missing.groupBy(column).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(ID).alias("regulations"))
 
@@ -47,7 +45,8 @@ def field_profile(export: DataFrame) -> DataFrame:
         text = isinstance(field.dataType, T.StringType)
         cells.append(F.struct(
             F.lit(field.name.lower()).alias("column"),
-            c.cast("string").alias("value"),
+            # instants, not local times: two of these can look alike when clocks go back
+            (F.unix_micros(c) if isinstance(field.dataType, T.TimestampType) else c).cast("string").alias("value"),
             (c == "" if text else F.lit(False)).alias("blank"),
             (c == "NA" if text else F.lit(False)).alias("na"),
         ))
@@ -91,7 +90,6 @@ def category_type_mismatch(clean: DataFrame, mgmt_types: DataFrame) -> DataFrame
     """Rows whose category is none of the upper-cased categories the type lookup gives their type."""
     lookup = mgmt_types.groupBy("management_type").agg(
         F.array_compact(F.collect_set(F.upper("management_category"))).alias("_categories"))
-    lookup = sized_broadcast(lookup, LOOKUP_BROADCAST_ROWS)
     rows = clean.where(F.col("management_category").isNotNull() & F.col("management_type").isNotNull())
     joined = rows.join(lookup, "management_type")
     mismatched = joined.where(~F.array_contains("_categories", F.col("management_category")))

@@ -14,7 +14,6 @@ from tidemark.functions.text import (
     whole_number,
 )
 from tidemark.schema import DATE_COLUMNS, EXPORT_COLUMNS, PART_COLUMNS, TEXT_COLUMNS
-from tidemark.session import LOOKUP_BROADCAST_ROWS, sized_broadcast
 
 
 def parts_are_valid(df: DataFrame | None = None):
@@ -50,8 +49,7 @@ def latest_zone_fixes(zone_fixes: DataFrame) -> DataFrame:
 
 def apply_zone_fixes(export: DataFrame, zone_fixes: DataFrame) -> DataFrame:
     """Replaces the exported zone of every regulation listed in the manual zone fixes."""
-    fixes = sized_broadcast(latest_zone_fixes(zone_fixes).withColumn("_has_fix", F.lit(True)),
-                            LOOKUP_BROADCAST_ROWS)
+    fixes = latest_zone_fixes(zone_fixes).withColumn("_has_fix", F.lit(True))
     joined = export.join(fixes, "regulation_id", "left")
     return joined.withColumn(
         "zone", F.when(F.col("_has_fix"), F.col("_fixed_zone")).otherwise(F.col("zone"))

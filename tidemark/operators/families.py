@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ID = "regulation_id"
-MAX_ROUNDS = 64
 
 
 def _linking_rows(history: DataFrame) -> DataFrame:
@@ -54,17 +53,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of `edges`, the component named by its smallest node."""
-    current = edges.checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        # converged when the graph is a set of stars: no edge points at a node that points elsewhere
-        chained = current.alias("e").join(current.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        if chained.limit(1).count() == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of `edges`, the component named by its smallest node.
+
+    Rounds go on until one leaves the links as they are: then every node has one link, to the
+    smallest node of its component.
+    """
+    current, before = edges.checkpoint(), None
+    while True:
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        before = state
+        current = _small_star(_large_star(current)).checkpoint()
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
 

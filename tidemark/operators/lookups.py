@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import na_to_null
-from tidemark.session import LOOKUP_BROADCAST_ROWS, sized_broadcast
 
 
 def type_lookup(mgmt_types: DataFrame) -> DataFrame:
@@ -32,13 +31,13 @@ def join_type_detail(df: DataFrame, mgmt_types: DataFrame) -> DataFrame:
 
     A key listed twice multiplies the row; an unknown type keeps the row with null.
     """
-    lookup = sized_broadcast(type_lookup(mgmt_types), LOOKUP_BROADCAST_ROWS)
+    lookup = type_lookup(mgmt_types)
     return df.join(lookup, df["management_type"].eqNullSafe(lookup["_type_key"]), "left").drop("_type_key")
 
 
 def resolve_zones(df: DataFrame, zone_names: DataFrame) -> DataFrame:
     """Adds `zone_use` by an exact, null-safe left join on zone, with no fallback to the old name."""
-    lookup = sized_broadcast(zone_lookup(zone_names), LOOKUP_BROADCAST_ROWS)
+    lookup = zone_lookup(zone_names)
     return df.join(lookup, df["zone"].eqNullSafe(lookup["_zone_key"]), "left").drop("_zone_key")
 
 

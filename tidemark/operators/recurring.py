@@ -8,17 +8,24 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import date_from_parts
+from tidemark.schema import EARLY_END_TIME, LATE_START_TIME, WEEKDAYS
+
 ID = "regulation_id"
-FIRST_YEAR, LAST_YEAR = 1984, 2024
 
 OCCURRENCE_COLUMNS = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value", "management_status",
                       "year", "occurrence_start", "occurrence_end", "days"]
 
 
 def _day_in_month(month_start: Column, day: Column) -> Column:
-    """The day'th day counted from a month's first day; day 32 of January is 1 February, as a late
-    start on the 31st becomes."""
-    return F.date_add(month_start, (day - 1).cast("int"))
+    """The day'th day of a month, or its last day where the month is shorter."""
+    return F.least(F.date_add(month_start, (F.greatest(day, F.lit(1)) - 1).cast("int")), F.last_day(month_start))
+
+
+def calendar_years(history: DataFrame) -> tuple[int, int]:
+    """The years that a history covers: from its earliest start to its latest export."""
+    first, exported, last = history.agg(F.min(F.year("start_date")), F.max(F.year("exported_at")), F.max(F.year("start_date"))).first()
+    return first or 1, exported or last or 1
 
 
 def _periods(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -34,45 +41,48 @@ def _clip(df: DataFrame, s: Column, e: Column) -> DataFrame:
         F.col("occurrence_start") <= F.col("occurrence_end"))
 
 
-def recurring_occurrences(history: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def recurring_occurrences(history: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """One row per occurrence of each recurring rule within its period of force and the years given.
 
-    Seasonal rules recur once a year from their start month and day to their end month and day
-    (into the next year when the end comes first); monthly rules each month between their start and
-    end days; weekly rules each week between their start and end weekdays; daily rules every day,
-    reported as one span per year. Missing days or weekdays take the whole month or week.
+    Without years, all that the history covers count (see `calendar_years`). Seasonal rules recur
+    once a year from their start month and day to their end month and day (into the next year when
+    the end comes first); monthly rules each month between their start and end days; weekly rules
+    each week between their start and end weekdays; daily rules every day, reported as one span per
+    year. Missing days or weekdays take the whole month or week, and a day that a month lacks is
+    its last day. A start at 11:59 PM counts from the next day, an end at 12:01 AM until the day
+    before. A season without a valid start and end month gives no rows.
     """
+    if first_year is None or last_year is None:
+        first, last = calendar_years(history)
+        first_year, last_year = first_year or first, last_year or last
     keys = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value", "management_status",
-            "start_date", "end_date", "start_month", "start_day_use", "end_month_use", "end_day_use",
+            "start_date", "end_date", "start_month", "start_day", "start_time", "end_month", "end_day", "end_time",
             "start_day_of_week_use", "end_day_of_week_use"]
     rules = (history.where((F.col("status_type") == "RECURRING") & F.col(ID).isNotNull()
                            & F.col("start_date").isNotNull()).select(*keys).distinct())
     rules = _periods(rules, first_year, last_year)
     status = F.col("management_status")
     years = F.sequence(F.year("_lo"), F.year("_hi"))
+    late = F.when(F.col("start_time") == LATE_START_TIME, 1).otherwise(0)
+    early = F.when(F.col("end_time") == EARLY_END_TIME, 1).otherwise(0)
+    first_day, last_day = F.coalesce("start_day", F.lit(1)), F.coalesce("end_day", F.lit(31))
 
-    seasonal = rules.where((status == "SEASONAL") & F.col("start_month").isNotNull()
-                           & F.col("start_day_use").isNotNull() & F.col("end_month_use").isNotNull()
-                           & F.col("end_day_use").isNotNull())
     # a season starting in the previous year can reach into the first year, hence one year earlier
-    seasonal = seasonal.select("*", F.explode(F.sequence(F.year("_lo") - 1, F.year("_hi"))).alias("_y"))
-    s = _day_in_month(F.make_date("_y", "start_month", F.lit(1)), F.col("start_day_use"))
-    e0 = _day_in_month(F.make_date("_y", "end_month_use", F.lit(1)), F.col("end_day_use"))
-    e = F.when(e0 < s, _day_in_month(F.make_date(F.col("_y") + 1, "end_month_use", F.lit(1)),
-                                     F.col("end_day_use"))).otherwise(e0)
-    seasonal = _clip(seasonal, s, e)
+    seasonal = rules.where(status == "SEASONAL").select(
+        "*", F.explode(F.sequence(F.year("_lo") - 1, F.year("_hi"))).alias("_y"))
+    s = _day_in_month(date_from_parts(F.col("_y"), F.col("start_month"), F.lit(1)), first_day)
+    e0, e1 = (_day_in_month(date_from_parts(F.col("_y") + n, F.col("end_month"), F.lit(1)), last_day) for n in (0, 1))
+    known = seasonal.where(s.isNotNull() & e0.isNotNull())
+    seasonal = _clip(known, F.date_add(s, late), F.date_sub(F.when(e0 < s, e1).otherwise(e0), early))
 
     monthly = rules.where(status == "MONTHLY RECURRING").select(
-        "*", F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"),
+        "*", F.explode(F.sequence(F.add_months(F.trunc("_lo", "month"), -1), F.trunc("_hi", "month"),
                                   F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    ms = _day_in_month(F.col("_m"), F.coalesce(F.col("start_day_use"), F.lit(1)))
-    me0 = F.when(F.col("end_day_use").isNull(), F.last_day("_m")).otherwise(
-        _day_in_month(F.col("_m"), F.col("end_day_use")))
-    me = F.when(me0 < ms, F.add_months(me0, 1)).otherwise(me0)
-    monthly = _clip(monthly, ms, me)
-
-    days = ["MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY"]
-    day_arr = F.array(*[F.lit(d) for d in days])
+    ms, me0 = _day_in_month(F.col("_m"), first_day), _day_in_month(F.col("_m"), last_day)
+    me = F.when(me0 < ms, _day_in_month(F.add_months("_m", 1), last_day)).otherwise(me0)
+    monthly = _clip(monthly, F.date_add(ms, late), F.date_sub(me, early))
+
+    day_arr = F.array(*map(F.lit, WEEKDAYS))
     monday = F.date_sub("_lo", F.pmod(F.dayofweek("_lo") + 5, F.lit(7)).cast("int"))
     weekly = rules.where(status == "WEEKLY RECURRING").select(
         "*", F.explode(F.sequence(monday, F.col("_hi"), F.expr("INTERVAL 7 DAYS"))).alias("_w"))
@@ -99,15 +109,20 @@ def recurring_occurrences(history: DataFrame, first_year: int = FIRST_YEAR, last
 GROUP = ["fmp", "sector_use", "spp_name"]
 
 
-def closed_days_per_year(history: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def closed_days_per_year(history: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Days of each year on which a plan, sector and species is closed.
 
+    Without years, all that the history covers count (see `calendar_years`).
+
     Closures (value CLOSE) and reopenings (value OPEN) give periods: one-time rules their period of
     force, seasonal ones their yearly seasons. A day is closed when a closure covers it and no
     reopening does. Computed as a sweep over period boundaries, never day by day: +1/−1 events per
     kind are summed per day and run through in date order, with each year's first day added as a
     boundary so that every segment lies in one year.
     """
+    if first_year is None or last_year is None:
+        first, last = calendar_years(history)
+        first_year, last_year = first_year or first, last_year or last
     rows = history.where((F.col("management_type_use") == "CLOSURE") & F.col("value").isin("CLOSE", "OPEN")
                          & F.col(ID).isNotNull() & F.col("start_date").isNotNull())
     for c in GROUP:

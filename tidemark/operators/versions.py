@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_timestamp_literal
 from tidemark.operators.clean import latest_zone_fixes
-from tidemark.session import LOOKUP_BROADCAST_ROWS, sized_broadcast
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -213,7 +212,7 @@ def zone_fix_audit(export: DataFrame, zone_fixes: DataFrame) -> DataFrame:
     fixes = zone_fixes.groupBy("regulation_id").agg(F.count(F.lit(1)).alias("fixes")).join(
         latest_zone_fixes(zone_fixes), "regulation_id"
     )
-    fixed_ids = sized_broadcast(zone_fixes.select("regulation_id").distinct(), LOOKUP_BROADCAST_ROWS)
+    fixed_ids = zone_fixes.select("regulation_id").distinct()
     current = current_regulations(export.join(fixed_ids, "regulation_id", "left_semi")).select(
         "regulation_id", F.col("zone").alias("exported_zone"), F.lit(True).alias("_in_export")
     )

@@ -1,27 +1,20 @@
-"""Where this library writes: the shared folder the cluster names in spark.checkpoint.dir."""
+"""Where this library writes: a folder that the whole cluster shares."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints, taken from spark.checkpoint.dir.
+    """The shared folder for tables and checkpoints.
 
-    Executors can be lost at any time, so every table this library writes lives on the same
-    shared storage that holds reliable checkpoints. Only a local session, whose tasks all run on
-    one machine, falls back to a new local folder when none is set.
+    Executors can be lost at any time, so every table this library writes lives on storage that all
+    of them reach: the folder in spark.checkpoint.dir, or else the session's warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        # a local session runs on one machine, whose disk every task reaches
-        root = tempfile.mkdtemp(prefix="tidemark-")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -30,18 +23,3 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks a lookup for broadcast only after checking that it holds at most `max_rows` rows.
-
-    A larger lookup is returned as it is, so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Row bounds under which a lookup side is broadcast: rename and type lookups are fixed and small;
-# manual zone fixes grow with the export, about one per four thousand regulations.
-LOOKUP_BROADCAST_ROWS = 1_000_000
