@@ -3,6 +3,8 @@ its result as a DataFrame. Jobs that publish tables write them under the shared
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import (audit, classify, clean, families, in_force, lookups, predict, recurring, reshape,
@@ -98,21 +100,26 @@ def end_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- report -------------------------------------------------------------------------------------
 
-def category_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return report.category_shares(read_history(spark, publish_history(spark, folder)))
+def _history(spark: SparkSession, folder: str, history: str | None) -> DataFrame:
+    """The published history at the path `history`, or else one built from the tables of `folder`."""
+    return read_history(spark, history or publish_history(spark, folder))
+
+
+def category_shares(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return report.category_shares(_history(spark, folder, history))
 
 
-def category_shares_for_plan(spark: SparkSession, folder: str, plan: str | None = DEFAULT_PLAN) -> DataFrame:
-    history = read_history(spark, publish_history(spark, folder))
-    return report.category_shares(history, plan, all_plans=False)
+def category_shares_for_plan(spark: SparkSession, folder: str, plan: str | None = DEFAULT_PLAN,
+                             history: str | None = None) -> DataFrame:
+    return report.category_shares(_history(spark, folder, history), plan, all_plans=False)
 
 
-def pie_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return report.pie_slices(category_shares(spark, folder))
+def pie_slices(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return report.pie_slices(category_shares(spark, folder, history))
 
 
-def plan_charts(spark: SparkSession, folder: str) -> DataFrame:
-    return report.plan_charts(pie_slices(spark, folder))
+def plan_charts(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return report.plan_charts(pie_slices(spark, folder, history))
 
 
 # --- versions -----------------------------------------------------------------------------------
@@ -125,8 +132,8 @@ def current_regulations(spark: SparkSession, folder: str) -> DataFrame:
     return versions.current_regulations(_export(spark, folder))
 
 
-def export_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.export_as_of(_export(spark, folder))
+def export_as_of(spark: SparkSession, folder: str, as_of: dt.datetime | str = versions.DEFAULT_AS_OF) -> DataFrame:
+    return versions.export_as_of(_export(spark, folder), as_of)
 
 
 def version_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +162,8 @@ def edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.edit_sessions(_export(spark, folder))
 
 
-def history_diff(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.history_diff(_export(spark, folder))
+def history_diff(spark: SparkSession, folder: str, as_of: dt.datetime | str = versions.DEFAULT_AS_OF) -> DataFrame:
+    return versions.history_diff(_export(spark, folder), as_of)
 
 
 def zone_fix_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,27 +283,28 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return summary.approx_duration_quantiles(current_history(spark, folder))
 
 
-def approx_distinct_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.approx_distinct_by_plan(read_history(spark, publish_history(spark, folder)))
+def approx_distinct_by_plan(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return summary.approx_distinct_by_plan(_history(spark, folder, history))
 
 
 # --- in force -----------------------------------------------------------------------------------
 
-def rules_in_force_on_date(spark: SparkSession, folder: str) -> DataFrame:
-    return in_force.rules_in_force_on_date(current_history(spark, folder))
+def rules_in_force_on_date(spark: SparkSession, folder: str, day: dt.date | str = in_force.DEFAULT_DAY) -> DataFrame:
+    return in_force.rules_in_force_on_date(current_history(spark, folder), day)
 
 
-def in_force_register(spark: SparkSession, folder: str) -> DataFrame:
-    return in_force.in_force_register(current_history(spark, folder))
+def in_force_register(spark: SparkSession, folder: str, day: dt.date | str = in_force.DEFAULT_DAY) -> DataFrame:
+    return in_force.in_force_register(current_history(spark, folder), day)
 
 
 def in_force_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return in_force.in_force_by_year(current_history(spark, folder))
 
 
-def daily_in_force_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_in_force_counts(spark: SparkSession, folder: str, first_day: dt.date | str = in_force.DEFAULT_FROM,
+                          last_day: dt.date | str = in_force.DEFAULT_TO) -> DataFrame:
     work_root(spark)
-    return in_force.daily_in_force_counts(current_history(spark, folder))
+    return in_force.daily_in_force_counts(current_history(spark, folder), first_day, last_day)
 
 
 def overlapping_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
