@@ -20,7 +20,8 @@ def vectors(n: int, size: int = 24) -> tuple[np.ndarray, list]:
     return rows, [(i, row.tolist()) for i, row in enumerate(rows)] + [(n + i, row) for i, row in enumerate(odd)]
 
 
-def test_similar_vectors_equal_brute_force(spark):
+def test_similar_vectors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PART_ROWS", 150)  # so that strips are split into parts
     rows, table = vectors(600)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9

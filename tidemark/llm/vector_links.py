@@ -21,7 +21,7 @@ from tidemark.llm.vectors import matrix, sample, unit, usable
 
 BLOCK_DIMENSIONS = 8
 SAMPLE_ROWS = 10_000
-PART_ROWS = 8_192
+PART_ROWS = 16_384
 ROWS_AT_ONCE = 512
 
 
@@ -50,6 +50,22 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = labels[labels]
 
 
+def _meetings(guest: np.ndarray, part: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Rows to compare with other rows, a few at a time, so that each pair with one at home meets once.
+
+    In a task of one part, the last value is true: a row then meets only the rows after it.
+    """
+    home, away = np.flatnonzero(~guest), np.flatnonzero(guest)
+    if low == high:
+        order = np.concatenate([home, away])
+        for begin in range(0, len(home), ROWS_AT_ONCE):
+            yield home[begin:begin + ROWS_AT_ONCE], order[begin:], True
+        return
+    for rows, others in ((home[part[home] == low], np.flatnonzero(part == high)), (away[part[away] == low], home[part[home] == high])):
+        for begin in range(0, len(rows) if len(others) else 0, ROWS_AT_ONCE):
+            yield rows[begin:begin + ROWS_AT_ONCE], others, False
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Links all vectors whose cosine is `cosine` or more, and groups them.
 
@@ -90,21 +106,21 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
 
     def compared(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0].as_py()
+        block, low, high = (table.column(c)[0].as_py() for c in ("block", "low", "high"))
         ids, copies, guest, part = (table.column(c).to_numpy() for c in ("first", "copies", "guest", "part"))
         full = unit(matrix(table.column("embedding")))
         turned = full @ rotation
         own = turned[:, bounds[block]:bounds[block + 1]].astype(np.float32)
-        squares = (own * own).sum(axis=1)
-        same_part = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+        squares = (own * own).sum(axis=1, keepdims=True)
+        # |x - y|^2 <= budget is 2xy - |y|^2 >= |x|^2 - budget: one product and one comparison
+        left, right = np.hstack([2 * own, np.ones_like(squares)]), np.hstack([own, -squares])
+        least = squares - np.float32(budgets[block] + 1e-5)
         labels, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for begin in range(0, len(ids), ROWS_AT_ONCE):
-            near = squares[begin:begin + ROWS_AT_ONCE, None] + squares - 2 * own[begin:begin + ROWS_AT_ONCE] @ own.T
-            a, b = np.nonzero(near <= budgets[block] + 1e-5)
-            a += begin
-            # a pair counts where at least one vector is at home, and once over all parts
-            kept = (a < b) & ~(guest[a] & guest[b]) & ((part[a] != part[b]) | same_part)
-            a, b = a[kept], b[kept]
+        for rows, others, ordered in _meetings(guest, part, low, high):
+            a, b = np.divmod(np.flatnonzero(left[rows] @ right[others].T >= least[rows]), len(others))
+            if ordered:
+                a, b = a[a < b], b[a < b]
+            a, b = rows[a], others[b]
             for some in np.array_split(np.arange(len(a)), len(a) // 100_000 + 1):
                 x, y = a[some], b[some]
                 found = (full[x] * full[y]).sum(axis=1) >= cosine
