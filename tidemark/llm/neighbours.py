@@ -21,7 +21,7 @@ SAMPLE_ROWS = 16_384
 LIST_ROWS, MOST_LISTS = 256, 2_048
 PART_ROWS = 4_096
 COPIES, BORDER = 3, 1.05
-READ = 1.22
+READ = 1.3
 LINKS, ENTRIES = 16, 8
 
 
