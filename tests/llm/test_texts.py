@@ -103,13 +103,18 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(spark):
     texts = [None, *odd_texts(2000)]
     definition = jobs.tokenizer_json("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(definition)
-    found = wordtable.encode_and_decode(spark.createDataFrame([*enumerate(texts)], SCHEMA), definition).collect()
-    assert len(found) == len(texts)
-    for row in found:
-        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        shown = tokenizer.decode(ids, skip_special_tokens=False)
-        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
-            len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), shown)))
+    documents = spark.createDataFrame([*enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r for r in wordtable.encode_and_decode(documents, definition).collect()}
+    digests = {r.doc_id: r for r in wordtable.encode_and_decode(documents, definition, digests=True).collect()}
+    assert len(found) == len(digests) == len(texts)
+    for doc_id, row in found.items():
+        ids = tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids
+        expected = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.ids, row.decoded) == (len(ids), *expected)
+        assert (digests[doc_id].ids_sha256, digests[doc_id].decoded_sha256) == tuple(
+            hashlib.sha256(x.encode()).hexdigest() for x in expected)
+    blank = spark.createDataFrame([(1, " "), (1, None)], SCHEMA)
+    assert [tuple(r) for r in wordtable.encode_and_decode(blank, definition).collect()] == [(1, 0, "", "")] * 2
     assert wordtable.encode_and_decode(spark.createDataFrame([], SCHEMA), definition).count() == 0
 
 

@@ -40,7 +40,7 @@ def packed(documents: DataFrame, tokenizers: str | None = None, with_ids: bool =
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
     return wordtable.encode_and_decode(
-        read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json", tokenizers))
+        read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json", tokenizers), digests=True)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
