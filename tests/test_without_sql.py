@@ -281,3 +281,22 @@ def test_files_of_equal_export_time_and_late_files_are_merged(spark, data_dir):
     merge.merge_files(spark, store, export, [("1.csv", time)])
     assert merge.upsert_export(spark, store, export) == 2
     assert {r[0] for r in merge.state(spark, store).select("regulation_id").collect()} == {1, 2, 3}
+
+
+def test_merges_leave_open_readers_and_survive_a_stop(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    t = read_tables(spark, folder)
+    export = t.reg_export.where("regulation_id is not null")
+    store = merge.MergedHistory(new_work_dir(spark, "versions"), t.zone_fixes, t.mgmt_types, t.zone_names, 2)
+    files = merge.pending_files(spark, store, export)
+    merge.merge_files(spark, store, export, files[:1])
+    reader = merge.state(spark, store)
+    before = _sorted_rows(merge.state(spark, store))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "_make_current", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge.merge_files(spark, store, export, files[1:])
+    assert _sorted_rows(merge.state(spark, store)) == before
+    assert merge.upsert_export(spark, store, export) == len(files) - 1
+    assert _sorted_rows(reader) == before
+    assert _sorted_rows(merge.state(spark, store)) == _sorted_rows(jobs.current_regulations(spark, folder))
