@@ -71,6 +71,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "PART_MEMBERS", 40)  # so that buckets are split into parts
+    draw = np.random.default_rng(7)
+    slots = draw.integers(0, 2, (500, 44))
+    slots[490:] = slots[200:210]
+    slots[490:, 0] ^= 1
+    texts = [" ".join(f"s{k}x{x} " + " ".join(f"w{k}x{i}" for i in range(17)) for k, x in enumerate(row)) + " end of it all" for row in slots]
+    # a slot lies in five shingles, but the first one in one only
+    apart = (slots[:, None] != slots) @ np.array([1] + [5] * 43)
+    total = 44 * 18 + 4 - 4
+    group = np.arange(len(slots))
+    for a, b in np.argwhere(100 * (total - apart) >= 90 * (total + apart)):
+        group[group == max(group[a], group[b])] = min(group[a], group[b])
+    found = minhash.near_duplicates(spark.createDataFrame([*enumerate(texts)], SCHEMA), part=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+    assert (group[490:] < 490).all() and len(set(group.tolist())) > 400
+
+
 def test_configurations_hold_every_piece_in_few_sequences():
     counts = np.bincount(np.random.default_rng(3).integers(1, 1025, 5000), minlength=1025)
     found = packing.configurations(counts, 1024)

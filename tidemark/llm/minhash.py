@@ -1,8 +1,9 @@
 """Near-duplicate documents by MinHash over word shingles.
 
 Every text's distinct shingles give many universal hash minima. Bands of minima deal documents to
-buckets; each bucket compares its members with a pivot, never with each other. Candidates pass a
-comparison of whole signatures, then of whole shingle sets. Groups are connected components.
+buckets; each bucket first compares its members with one pivot at a time, which joins most groups.
+Members that are still apart then all meet each other, in blocks. Candidates pass a comparison of
+whole signatures, then of whole shingle sets. Groups are connected components.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.shingles import distinct_per_text, hashed_words, minima, mix, shingles, text_slices, universal_hashes
+from tidemark.llm.shingles import distinct_per_text, hashed_words, minima, mix, shingles, text_bytes, text_slices, universal_hashes
 from tidemark.llm.storage import written
 
 BANDS, ROWS = 24, 5
+PART_MEMBERS = 256
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,27 +55,58 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest byte of every minimum: equal minima always agree, others once in 256 times."""
     hashes = universal_hashes(BANDS * ROWS, seed=1)
     for batch in text_slices(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), _binary(minima(*_sets(batch.column("text")), *hashes)), batch.column("text")],
+            [batch.column("doc_id"), _binary(minima(*_sets(batch.column("text")), *hashes).astype(np.uint8)), batch.column("text")],
             ["id", "signature", "text"])
 
 
-def _alike(similarity: float):
-    """Keeps pairs whose signatures agree as far as sets of `similarity` do, less four deviations."""
+def _least_agreement(similarity: float) -> float:
+    """Equal places in the signatures of sets of `similarity`, less four deviations."""
     n = BANDS * ROWS
-    least = n * similarity - 4 * (n * similarity * (1 - similarity)) ** 0.5
+    return n * similarity - 4 * (n * similarity * (1 - similarity)) ** 0.5
+
+
+def _alike(similarity: float):
+    """Keeps pairs whose signatures agree as far as sets of `similarity` do."""
+    least = _least_agreement(similarity)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, n)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
                            for c in ("signature_a", "signature_b"))
             yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= least))
 
     return keep
 
 
+def _alike_in_blocks(similarity: float):
+    """Pairs of different components in each block whose signatures agree as far as needed."""
+    least = _least_agreement(similarity)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("members")
+            cuts = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False))])
+            ids, components, parts, signatures = blocks.flatten().flatten()
+            ids, components, parts = (x.to_numpy(zero_copy_only=False) for x in (ids, components, parts))
+            signatures = text_bytes(signatures)[0].reshape(-1, BANDS * ROWS)
+            found = [np.zeros((2, 0), np.int64)]
+            for low, high, begin, end in zip(*(batch.column(c).to_pylist() for c in ("low", "high")), cuts[:-1], cuts[1:], strict=True):
+                left, right = (begin + np.flatnonzero(parts[begin:end] == p) for p in (low, high))
+                equal = np.zeros((len(left), len(right)), np.uint8)
+                for x, y in zip(signatures[left].T, signatures[right].T, strict=True):
+                    equal += x[:, None] == y
+                x, y = np.nonzero((equal >= least) & (components[left][:, None] != components[right]))
+                found.append(np.stack([ids[left[x]], ids[right[y]]]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return compare
+
+
 def _confirmed(part: int, whole: int):
     """Keeps pairs with whole * intersection >= part * union of their full shingle sets."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +134,7 @@ def near_duplicates(documents: DataFrame, part: int = 80, whole: int = 100) -> D
 
     Equal sets are linked by key. All others meet in buckets: a bucket whose members are in
     several components compares them with a new pivot on each turn, until a turn finds no link.
+    Then all members of a bucket that are still in different components are compared.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = written(documents.mapInArrow(
@@ -131,20 +165,48 @@ def near_duplicates(documents: DataFrame, part: int = 80, whole: int = 100) -> D
                 break
             continue
         components = written(connected_components(components.select("id", "component_id").union(links)), "components")
+    alike = written(_blocks(members, components, texts).mapInArrow(_alike_in_blocks(part / whole), "a long, b long")
+                    .distinct().join(tested, ["a", "b"], "left_anti"), "alike")
+    links = written(_with(alike, texts, "text").mapInArrow(_confirmed(part, whole), "a long, b long"), "confirmed")
+    if not links.isEmpty():
+        components = written(connected_components(components.select("id", "component_id").union(links)), "components")
     return (found.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    return members.join(components, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component"))
+
+
+def _blocks(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Blocks in which all members of a bucket that are in different components meet.
+
+    Members are dealt to parts of about PART_MEMBERS, and a block holds two parts. Those of the
+    bucket's largest component have parts of their own, which meet only the parts of the others.
+    """
+    placed = written(_placed(members, components), "placed")
+    sizes = placed.groupBy("bucket", "component").count()
+    open_ = written(sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("total")).where("most.count < total").select(
+        "bucket", F.col("most.component").alias("largest"),
+        F.expr(f"ceil((total - most.count) / {PART_MEMBERS})").alias("others"), F.expr(f"ceil(most.count / {PART_MEMBERS})").alias("own")), "open-buckets")
+    dealt = placed.join(open_, "bucket").withColumn("part", F.expr(
+        "if(component = largest, others + pmod(xxhash64(id), own), pmod(xxhash64(id), others))"))
+    meeting = dealt.withColumn("other", F.explode(F.expr("sequence(0L, if(component = largest, others, others + own) - 1)")))
+    return (meeting.join(texts.select("id", "signature"), "id")
+            .groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            .agg(F.collect_list(F.struct("id", "component", "part", "signature")).alias("members")).drop("bucket"))
+
+
 def _candidates(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
     """Pairs of a bucket's pivot and its members in other components.
 
     The first turn takes each member's smallest pivot only, which settles most groups; later turns
     take all pivots, drawn anew each turn.
     """
-    placed = members.join(components, "id", "left").select(
-        "bucket", "id", F.coalesce("component_id", "id").alias("component"))
+    placed = _placed(members, components)
     order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
     pivots = written(placed.groupBy("bucket").agg(
         F.min(F.struct(order.alias("order"), "id", "component")).alias("pivot"),
