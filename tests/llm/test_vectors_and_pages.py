@@ -75,6 +75,16 @@ def test_minimum_cut_is_the_cheapest_labelling():
         assert abs(price(html.minimum_cut(costs.tolist(), ties)) - best) < 1e-6
 
 
+def test_page_text_goes_on_after_an_open_head_and_an_empty_image(spark):
+    article = "<article><p>First paragraph.</p>{}<p>Second paragraph.</p></article>"
+    rows = [(1, "u", "<html><head class=header><meta charset=utf-8><title>T</title><style>p {}</style><body>" + article.format("")),
+            (2, "u", "<head><title>T</title>" + article.format("")),
+            (3, "u", "<body>" + article.format("<svg class='icon' viewBox=\"0 0 1 1\"/>")),
+            (4, "u", "<body>" + article.format("<svg><path d='M0 0'/><text>hidden</text></svg>"))]
+    found = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(1, 5), "First paragraph.\nSecond paragraph.")
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     marked = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>Title  &amp; more</h1><p>First\n<b>para</b>graph.<p>Of."
               "<div class='ad'>Buy this now, it is very good for you.</div></article><footer>&copy; site</footer>")

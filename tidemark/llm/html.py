@@ -26,10 +26,10 @@ NEXT_TO, SAME_PARENT = 1.0, 1.5
 SAYS_CONTENT, SAYS_BOILERPLATE, SAYS_CLEARLY = 6.0, -6.0, -12.0
 
 # elements whose content is never text of the page
-HIDDEN = "script|style|template|noscript|svg|iframe|object|select|textarea|button|title|head"
-# comments, declarations, hidden elements up to their end (or the page's), and single tags
+HIDDEN = "script|style|template|noscript|svg|iframe|object|select|textarea|button|title"
+# comments, declarations, self-closed images, hidden elements up to their end (or the page's), and single tags
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>|<(?P<hidden>{HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
 HINTS = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -65,7 +65,7 @@ class Block(NamedTuple):
 
 def _says(tag: str, rest: str, above: float) -> float:
     """What an element says about its text, given what the elements around it say."""
-    if above <= SAYS_CLEARLY or tag in {"html", "body"}:
+    if above <= SAYS_CLEARLY or tag in {"html", "head", "body"}:
         return above
     words = set()
     if rest:
