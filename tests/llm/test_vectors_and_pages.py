@@ -56,6 +56,16 @@ def test_nearest_vectors_reach_nine_tenths(spark):
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_small_groups_of_copies_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 3)  # so that most groups have a list of their own
+    rows = np.repeat(np.random.default_rng(8).normal(size=(100, 24)), 3, axis=0)
+    found = neighbours.nearest(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], SCHEMA), F.lit(True))
+    ranks = {r.query_id: r.ranks for r in found.groupBy("query_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")).collect()}
+    assert ranks == {i: [1, 2, 3, 4, 5] for i in range(len(rows))}
+    few = neighbours.nearest(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows[:3])], SCHEMA), F.lit(True))
+    assert few.count() == 6
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 200)] + [(5, 5), (300, 300), (None, 7)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -2,7 +2,8 @@
 
 Vectors belong to the lists of their nearest centroids; one near a border is in several lists. A
 query finds its centroids in a small graph and reads the lists whose centroids are not much
-farther than the nearest. Long lists are split into parts, so that no task holds a whole one.
+farther than the nearest. Long lists are split into parts, so that no task holds a whole one. Queries
+whose lists hold too few vectors are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ PART_ROWS = 4_096
 COPIES, BORDER = 3, 1.05
 READ = 1.3
 LINKS, ENTRIES = 16, 8
+QUERY_ROWS = 1_024
 
 
 def centroids(rows: np.ndarray, n: int) -> np.ndarray:
@@ -85,7 +87,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     `vectors` needs vec_id (unique long) and embedding (array of numbers); `is_query` selects the
     queries among its rows. Returns query_id, rank (from 1), vec_id and score (the cosine in
     double precision), nearest first and ties by vec_id. Vectors without a direction (see
-    `usable`) take no part; with fewer than k candidates in reach, a query gets fewer rows. Centroids come from at most SAMPLE_ROWS vectors; all vectors are indexed.
+    `usable`) take no part; a query gets fewer than k rows only if there are fewer other vectors.
+    Centroids come from at most SAMPLE_ROWS vectors; all vectors are indexed.
     """
     valid = usable(vectors).dropDuplicates(["vec_id"])
     valid = written(valid, "vectors")
@@ -142,6 +145,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     found = queries.groupBy("list", "part").cogroup(stored.groupBy("list", "part")).applyInArrow(
         scored, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+    found = written(_ranked(found, k), "neighbours")
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = written(valid.where(is_query).join(complete, "vec_id", "left_anti"), "short-queries")
+    blocks = -(-short.count() // QUERY_ROWS)
+    for block in range(blocks):
+        queries = short.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "embedding").toArrow()
+
+        def everywhere(batches: Iterator[pa.RecordBatch], queries: pa.Table = queries) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from scored(queries, pa.Table.from_batches([batch])).to_batches()
+
+        more = valid.select("vec_id", "embedding").mapInArrow(everywhere, "query_id long, vec_id long, score double")
+        found = found.union(written(_ranked(more, k), "more-neighbours"))
+    if blocks:
+        found = _ranked(found.select("query_id", "vec_id", "score").dropDuplicates(["query_id", "vec_id"]), k)
+    return found
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The k best rows of each query, with their ranks."""
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
