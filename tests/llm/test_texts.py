@@ -158,6 +158,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_edited_passages_are_found(spark):
+    draw = random.Random(9)
+    rows = []
+    for i in range(0, 800, 2):
+        shared = prose(draw, 50)
+        edited = [*shared[:25], "edited", *shared[26:]]  # 41 of 51 shingles stay the same
+        rows += [(i + k, " ".join(prose(draw, 60) + part + prose(draw, 60))) for k, part in enumerate((shared, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i + 1, i) for i in range(0, 800, 2)}
+
+
 def test_languages_are_told_on_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     found = jobs.document_languages(spark, f"{data_dir}/odd").join(documents, "doc_id").where("held_out and lang is not null and text is not null")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.shingles import SHINGLE_WORDS, hashed_words, mix, shingles, text_slices, universal_hashes
 from tidemark.llm.storage import written
 
-HASHES = 4
+HASHES = 8
 ENOUGH_HASHES = 2
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
