@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html, language, licences, minhash, neighbours, packing, passages, quality, tokens, vector_links, wordtable
+from tidemark.llm import (filter_audit, html, language, licences, minhash, neighbours, packing, passages, quality, tokens, vector_links,
+                          whitening, wordtable)
+from tidemark.llm import repeated_lines as lines
 from tidemark.llm.storage import read_table, written
 
 SEQUENCE_TOKENS = 1024
@@ -82,3 +84,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements of every document, with the licence family that they name."""
     return licences.licence_statements(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, whitened."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document an earlier one has, and a digest of the text without them."""
+    kept = lines.without_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order of applying them, per source."""
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
