@@ -3,14 +3,17 @@ table written partitioned by plan reading back with its columns, types and rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import empty_fixes, export_rows, type_lookup, zone_lookup
 from tidemark.plans.build import build_history
-from tidemark.schema import EXPORT_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.sources.csv_exports import load_exports, read_exports
 from tidemark.sources.history_store import read_history, write_history
 from tidemark.sources.tables import read_export_csv, read_type_lookup_csv, read_zone_lookup_csv
 
@@ -60,3 +63,53 @@ def test_history_round_trip(spark):
     key = sorted(map(tuple, history.select(*HISTORY_COLUMNS).collect()), key=repr)
     assert sorted(map(tuple, back.collect()), key=repr) == key
     assert back.where(F.col("fmp") == "PLAN TWO ").count() == 1
+
+
+def test_a_second_build_replaces_the_first_while_readers_finish(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="history-"), "history")
+    first, second = (build_history(export_rows(spark, [dict(fmp=plan)]), empty_fixes(spark), type_lookup(spark), zone_lookup(spark))
+                     for plan in ("PLAN ONE", "PLAN TWO"))
+    write_history(first, path)
+    reader = read_history(spark, path)
+    write_history(second, path)
+    assert [r.fmp for r in reader.collect()] == ["PLAN ONE"]
+    assert [r.fmp for r in read_history(spark, path).collect()] == ["PLAN TWO"]
+
+
+def _record(header: list[str], **values: str) -> str:
+    return ",".join(values.get(c.lower(), "") for c in header)
+
+
+def test_exports_of_different_column_order_load_and_damaged_records_are_set_aside(spark):
+    # made-up records: one file in reverse order with an unknown column, and damaged ones in the other
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = [c.upper() for c in EXPORT_COLUMNS]
+    other = ["Extra", *EXPORT_COLUMNS[::-1]]
+    good = dict(regulation_id="11", value='" 1,000 ""LBS""\r\nNET\t"', zone="NA", notes="NA ", common_name="", species_group="DEEP \u2014 SEA",
+                last_modified="2024-01-02 03:04:05.123456", exported_at="2024-01-08 06:00:00", source_file="a.csv")
+    short = _record(header, **good).rsplit(",", 1)[0]
+    lines = [_record(header, **good), short, _record(header, **good) + ",more", _record(header, **good | dict(regulation_id="1x")),
+             _record(header, **good | dict(last_modified="", regulation_id="")), _record(header, **good | dict(exported_at="soon"))]
+    _write(folder, "a.csv", "\n".join([",".join(header), *lines]) + "\n")
+    _write(folder, "b.csv", "\n".join([",".join(other), _record(other, extra="x", **good)]) + "\n")
+    found = read_exports(spark, folder)
+    assert found.rows.schema == EXPORT_SCHEMA
+    rows = sorted(found.rows.collect(), key=lambda r: r.regulation_id or 0)
+    assert [r.regulation_id for r in rows] == [None, 11, 11] and rows[1] == rows[2] and rows[0].last_modified is None
+    r = rows[1]
+    assert (r.value, r.zone, r.notes, r.species_group, r.sector) == (' 1,000 "LBS"\r\nNET\t', None, "NA ", "DEEP \u2014 SEA", None)
+    assert r.last_modified == dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    assert sorted((r.source_file, r.reason) for r in found.rejected.collect()) == [
+        ("a.csv", "exported_at"), ("a.csv", "number of fields"), ("a.csv", "number of fields"), ("a.csv", "regulation_id")]
+    loaded = load_exports(spark, folder, f"{folder}/tables")
+    assert build_history(loaded, empty_fixes(spark), type_lookup(spark), zone_lookup(spark)).count() == 3
+    with pytest.raises(ValueError, match="lacks required columns: notes"):
+        _write(folder, "c.csv", ",".join(c for c in header if c != "NOTES") + "\n")
+        read_exports(spark, f"{folder}/c.csv")
+
+
+def test_blank_timestamps_of_an_export_file_read_as_null(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = list(EXPORT_COLUMNS)
+    path = _write(folder, "a.csv", "\n".join([",".join(header), _record(header, regulation_id="1", last_modified="NA")]) + "\n")
+    assert [(r.regulation_id, r.last_modified, r.exported_at) for r in read_export_csv(spark, path).collect()] == [(1, None, None)]

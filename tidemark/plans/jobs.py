@@ -4,6 +4,7 @@ its result as a DataFrame. Jobs that publish tables write them under the shared
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tidemark.plans import merge
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
 from tidemark.session import new_work_dir, work_root
+from tidemark.sources.csv_exports import load_exports
 from tidemark.sources.history_store import read_history, read_quarantine, write_history, write_quarantine
 from tidemark.sources.tables import Tables, read_tables, require_export_columns
 
@@ -37,14 +39,17 @@ def current_history(spark: SparkSession, folder: str) -> DataFrame:
     return derive_history(clean.clean_export(current, t.zone_fixes), t.mgmt_types, t.zone_names)
 
 
-def publish_history(spark: SparkSession, folder: str) -> str:
-    """Builds the full history and publishes it with its quarantine; returns the table's path."""
+def publish_history(spark: SparkSession, folder: str, table: str | None = None) -> str:
+    """Builds the full history and publishes it with its quarantine; returns the table's path.
+
+    The new build replaces the one before at the same path. Without a path, each input folder has a
+    table of its own under the work folder.
+    """
     t = _tables(spark, folder)
-    root = new_work_dir(spark, "history")
+    table = table or f"{work_root(spark)}/tidemark/history-{zlib.crc32(folder.rstrip('/').encode()):08x}"
     export = require_export_columns(t.reg_export)
-    write_quarantine(clean.validate_export(export), f"{root}/quarantine")
-    write_history(build_history_rows(export, t.zone_fixes, t.mgmt_types, t.zone_names), f"{root}/history")
-    return f"{root}/history"
+    write_history(build_history_rows(export, t.zone_fixes, t.mgmt_types, t.zone_names), table, clean.validate_export(export))
+    return table
 
 
 # --- build and cleaning -------------------------------------------------------------------------
@@ -53,6 +58,11 @@ def build_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, publish_history(spark, folder))
 
 
+def load_csv_export(spark: SparkSession, csv_path: str, folder: str | None = None) -> DataFrame:
+    """Loads CSV export files into the table reg_export of `folder`, or of a new work folder."""
+    return load_exports(spark, csv_path, folder or new_work_dir(spark, "loaded"))
+
+
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(_tables(spark, folder))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,8 +49,8 @@ def require_export_columns(export: DataFrame) -> DataFrame:
         current = export.schema[by_lower[name]].dataType
         if current == dtype:
             known.append(src.alias(name))
-        elif isinstance(dtype, T.LongType):
-            # ids in text form must be whole numbers; anything else fails the cast under ANSI rules
+        elif current == T.StringType():
+            # ids must be whole numbers and times must be readable; anything else fails the cast under ANSI rules
             known.append(F.when(F.trim(src).isin("", "NA"), None).otherwise(F.trim(src)).cast(dtype).alias(name))
         else:
             known.append(src.cast(dtype).alias(name))
@@ -68,21 +68,21 @@ def windows_1252_text(c: Column) -> Column:
     return F.translate(c, _CP1252_FROM, _CP1252_TO)
 
 
+def csv_reader(spark: SparkSession, *, multiline: bool = True) -> DataFrameReader:
+    """A reader for Windows-1252 CSV files with a header, read byte by byte as ISO-8859-1."""
+    return (spark.read.option("header", True).option("encoding", "ISO-8859-1").option("multiLine", multiline)
+            .option("escape", '"').option("inferSchema", False))
+
+
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Reads a Windows-1252 CSV with a header as all-text columns.
 
     Blank fields read as '' and 'NA' stays text, so blank and 'NA' remain apart, as the export
-    delivers them. Quoted commas, quotes and newlines stay inside their field.
+    delivers them. Quoted commas, quotes and newlines stay inside their field. A record with more or
+    fewer fields than the header stops the read.
     `multiline` files cannot be split; turn it off for exports without embedded newlines.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    raw = csv_reader(spark, multiline=multiline).option("mode", "FAILFAST").csv(path)
     # A CSV field cannot be null, only empty; Spark reads an unquoted empty field as null.
     return raw.select(*[F.coalesce(windows_1252_text(F.col(f"`{c}`")), F.lit("")).alias(c) for c in raw.columns])
 
