@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["reg_export", "zone_fixes", "mgmt_types", "zone_names", "fishery_plans"]
+TABLES = ["reg_export", "zone_fixes", "mgmt_types", "zone_names", "mgmt_types_new", "zone_names_new", "fishery_plans"]
 
 
 def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:

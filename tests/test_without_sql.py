@@ -150,6 +150,8 @@ def test_recurring_occurrences_cover_each_period(spark):
         dict(management_status="WEEKLY RECURRING", effective_date="1/1/2024", ineffective_date="1/21/2024",
              start_day_of_week="SATURDAY", end_day_of_week="SUNDAY"),
         dict(management_status="DAILY", effective_date="11/1/2023", ineffective_date="2/1/2024"),
+        dict(management_status="WEEKLY RECURRING", effective_date="1/1/2024", ineffective_date="1/8/2024",
+             start_day_of_week="SATURDAY", end_day_of_week="MONDAY"),
     ]
     history = build_history(export_rows(spark, rows), empty_fixes(spark), type_lookup(spark), zone_lookup(spark))
     got = sorted((r["regulation_id"], r["occurrence_start"], r["occurrence_end"])
@@ -161,6 +163,7 @@ def test_recurring_occurrences_cover_each_period(spark):
         (2, D(2024, 1, 10), D(2024, 1, 12)), (2, D(2024, 2, 10), D(2024, 2, 12)), (2, D(2024, 3, 10), D(2024, 3, 12)),
         (3, D(2024, 1, 6), D(2024, 1, 7)), (3, D(2024, 1, 13), D(2024, 1, 14)), (3, D(2024, 1, 20), D(2024, 1, 21)),
         (4, D(2023, 11, 1), D(2023, 12, 31)), (4, D(2024, 1, 1), D(2024, 2, 1)),
+        (5, D(2024, 1, 1), D(2024, 1, 1)), (5, D(2024, 1, 6), D(2024, 1, 8)),
     ])
     assert got == want
 

@@ -3,7 +3,7 @@ sector and species is closed."""
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,6 @@ from tidemark.schema import EARLY_END_TIME, LATE_START_TIME, WEEKDAYS
 
 ID = "regulation_id"
 
-OCCURRENCE_COLUMNS = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value", "management_status",
-                      "year", "occurrence_start", "occurrence_end", "days"]
-
-
 def _day_in_month(month_start: Column, day: Column) -> Column:
     """The day'th day of a month, or its last day where the month is shorter."""
     return F.least(F.date_add(month_start, (F.greatest(day, F.lit(1)) - 1).cast("int")), F.last_day(month_start))
@@ -29,7 +25,7 @@ def calendar_years(history: DataFrame) -> tuple[int, int]:
 
 
 def _periods(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    lo, hi = F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year, 12, 31))
+    lo, hi = F.make_date(F.lit(first_year), F.lit(1), F.lit(1)), F.make_date(F.lit(last_year), F.lit(12), F.lit(31))
     start = F.greatest(F.col("start_date"), lo)
     end = F.least(F.coalesce(F.col("end_date"), hi), hi)
     return rules.withColumns({"_lo": start, "_hi": end}).where(F.col("_lo") <= F.col("_hi"))
@@ -41,26 +37,18 @@ def _clip(df: DataFrame, s: Column, e: Column) -> DataFrame:
         F.col("occurrence_start") <= F.col("occurrence_end"))
 
 
-def recurring_occurrences(history: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-    """One row per occurrence of each recurring rule within its period of force and the years given.
+TIMING_COLUMNS = ["management_status", "start_date", "end_date", "start_month", "start_day", "start_time", "end_month", "end_day",
+                  "end_time", "start_day_of_week_use", "end_day_of_week_use"]
 
-    Without years, all that the history covers count (see `calendar_years`). Seasonal rules recur
-    once a year from their start month and day to their end month and day (into the next year when
-    the end comes first); monthly rules each month between their start and end days; weekly rules
-    each week between their start and end weekdays; daily rules every day, reported as one span per
-    year. Missing days or weekdays take the whole month or week, and a day that a month lacks is
-    its last day. A start at 11:59 PM counts from the next day, an end at 12:01 AM until the day
-    before. A season without a valid start and end month gives no rows.
+
+def dated_occurrences(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Every row of recurring `rules` once per occurrence, with occurrence_start and occurrence_end.
+
+    `rules` needs TIMING_COLUMNS; a row without start_date has no occurrences. See
+    `recurring_occurrences` for what recurs when.
     """
-    if first_year is None or last_year is None:
-        first, last = calendar_years(history)
-        first_year, last_year = first_year or first, last_year or last
-    keys = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value", "management_status",
-            "start_date", "end_date", "start_month", "start_day", "start_time", "end_month", "end_day", "end_time",
-            "start_day_of_week_use", "end_day_of_week_use"]
-    rules = (history.where((F.col("status_type") == "RECURRING") & F.col(ID).isNotNull()
-                           & F.col("start_date").isNotNull()).select(*keys).distinct())
-    rules = _periods(rules, first_year, last_year)
+    columns = rules.columns
+    rules = _periods(rules.where(F.col("start_date").isNotNull()), first_year, last_year)
     status = F.col("management_status")
     years = F.sequence(F.year("_lo"), F.year("_hi"))
     late = F.when(F.col("start_time") == LATE_START_TIME, 1).otherwise(0)
@@ -82,8 +70,9 @@ def recurring_occurrences(history: DataFrame, first_year: int | None = None, las
     me = F.when(me0 < ms, _day_in_month(F.add_months("_m", 1), last_day)).otherwise(me0)
     monthly = _clip(monthly, F.date_add(ms, late), F.date_sub(me, early))
 
+    # a week from Saturday to Monday can begin in the week before the first day, hence one week earlier
     day_arr = F.array(*map(F.lit, WEEKDAYS))
-    monday = F.date_sub("_lo", F.pmod(F.dayofweek("_lo") + 5, F.lit(7)).cast("int"))
+    monday = F.date_sub("_lo", (F.pmod(F.dayofweek("_lo") + 5, F.lit(7)) + 7).cast("int"))
     weekly = rules.where(status == "WEEKLY RECURRING").select(
         "*", F.explode(F.sequence(monday, F.col("_hi"), F.expr("INTERVAL 7 DAYS"))).alias("_w"))
     sw = F.coalesce(F.array_position(day_arr, F.col("start_day_of_week_use")), F.lit(1))
@@ -97,13 +86,30 @@ def recurring_occurrences(history: DataFrame, first_year: int | None = None, las
     daily = rules.where(status == "DAILY").select("*", F.explode(years).alias("_y"))
     daily = _clip(daily, F.make_date("_y", F.lit(1), F.lit(1)), F.make_date("_y", F.lit(12), F.lit(31)))
 
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(*OCCURRENCE_COLUMNS[:7], F.year("occurrence_start").alias("year"), "occurrence_start",
-                         "occurrence_end",
-                         (F.datediff("occurrence_end", "occurrence_start") + 1).cast("int").alias("days"))
+    kinds = [df.select(*columns, "occurrence_start", "occurrence_end") for df in (seasonal, monthly, weekly, daily)]
+    return reduce(DataFrame.unionByName, kinds)
 
-    return (shape(seasonal).unionByName(shape(monthly)).unionByName(shape(weekly)).unionByName(shape(daily))
-            .distinct())
+
+def recurring_occurrences(history: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """One row per occurrence of each recurring rule within its period of force and the years given.
+
+    Without years, all that the history covers count (see `calendar_years`). Seasonal rules recur
+    once a year from their start month and day to their end month and day (into the next year when
+    the end comes first); monthly rules each month between their start and end days; weekly rules
+    each week between their start and end weekdays; daily rules every day, reported as one span per
+    year. Missing days or weekdays take the whole month or week, and a day that a month lacks is
+    its last day. A start at 11:59 PM counts from the next day, an end at 12:01 AM until the day
+    before. A season without a valid start and end month gives no rows.
+    """
+    if first_year is None or last_year is None:
+        first, last = calendar_years(history)
+        first_year, last_year = first_year or first, last_year or last
+    named = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value"]
+    rules = (history.where((F.col("status_type") == "RECURRING") & F.col(ID).isNotNull() & F.col("start_date").isNotNull())
+             .select(*named, *TIMING_COLUMNS).distinct())
+    return dated_occurrences(rules, first_year, last_year).select(
+        *named, "management_status", F.year("occurrence_start").alias("year"), "occurrence_start", "occurrence_end",
+        (F.datediff("occurrence_end", "occurrence_start") + 1).cast("int").alias("days")).distinct()
 
 
 GROUP = ["fmp", "sector_use", "spp_name"]

@@ -51,6 +51,26 @@ def export_as_of(export: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) ->
     return latest_versions(export.where(F.col("exported_at") <= utc_timestamp_literal(as_of)))
 
 
+def version_archive(export: DataFrame) -> DataFrame:
+    """Every row that was ever the latest known one of its regulation, with the time it was replaced.
+
+    A row is known from its exported_at until superseded_at, the exported_at of the row that replaced
+    it; null means it still is. At any time, the rows known then are those of `export_as_of`. A version
+    delivered after a newer one never appears; one delivered again replaces itself.
+
+    Each export first gives its newest row per regulation, so a regulation has as many rows as there
+    are exports at most when its versions are put in order.
+    """
+    keys = ["regulation_id", "exported_at"]
+    newest = Window.partitionBy(*keys).orderBy(*version_order(export.columns))
+    delivered = (export.where(F.col("regulation_id").isNotNull()).withColumn("_rank", F.row_number().over(newest))
+                 .where("_rank = 1").drop("_rank"))
+    in_order = Window.partitionBy("regulation_id").orderBy("exported_at")
+    known = delivered.withColumn("_newest", F.max("last_modified").over(in_order.rowsBetween(Window.unboundedPreceding, -1))).where(
+        F.col("_newest").isNull() | (F.col("last_modified") >= F.col("_newest")))
+    return known.select(*export.columns, F.lead("exported_at").over(in_order).alias("superseded_at"))
+
+
 def version_counts(export: DataFrame) -> DataFrame:
     """Per regulation: distinct saved versions, deliveries, export files, first and last save."""
     return export.where(F.col("regulation_id").isNotNull()).groupBy("regulation_id").agg(

@@ -9,14 +9,14 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import (audit, classify, clean, families, in_force, lookups, predict, recurring, reshape,
-                                report, summary, validity, versions)
+                                report, summary, timeline, validity, versions)
 from tidemark.plans import merge
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
 from tidemark.session import new_work_dir, work_root
 from tidemark.sources.csv_exports import load_exports
 from tidemark.sources.history_store import read_history, read_quarantine, write_history, write_quarantine
-from tidemark.sources.tables import Tables, read_tables, require_export_columns
+from tidemark.sources.tables import Tables, read_table, read_tables, require_export_columns
 
 DEFAULT_PLAN = "REEF FISH RESOURCES OF THE SOUTHERN SHELF"
 
@@ -146,6 +146,10 @@ def export_as_of(spark: SparkSession, folder: str, as_of: dt.datetime | str = ve
     return versions.export_as_of(_export(spark, folder), as_of)
 
 
+def version_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.version_archive(_export(spark, folder))
+
+
 def version_counts(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_counts(_export(spark, folder))
 
@@ -348,6 +352,14 @@ def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge.history(spark, merged_store(spark, folder))
 
 
+def refresh_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged history after the later lookups of the folder, mgmt_types_new and zone_names_new,
+    replaced those it was built with."""
+    refreshed, _ = merge.refresh_lookups(spark, merged_store(spark, folder), read_table(spark, folder, "mgmt_types_new"),
+                                         read_table(spark, folder, "zone_names_new"))
+    return merge.history(spark, refreshed)
+
+
 # --- recurring rules and categories -------------------------------------------------------------
 
 def recurring_occurrences(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,3 +372,15 @@ def closed_days_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     return predict.predict_missing_category(current_history(spark, folder))
+
+
+# --- timelines ----------------------------------------------------------------------------------
+
+def governing_rule_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return timeline.governing_rule_timeline(current_history(spark, folder), timeline.last_day_of(_export(spark, folder)))
+
+
+def closure_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return timeline.closure_calendar(current_history(spark, folder), timeline.last_day_of(_export(spark, folder)))

@@ -648,6 +648,23 @@ GROUP BY fmp
 """)
 
 UPSERT_HISTORY_SQL = CURRENT_HISTORY_SQL
+REFRESH_LOOKUPS_SQL = CURRENT_HISTORY_SQL.replace("FROM mgmt_types", "FROM mgmt_types_new").replace(
+    "FROM zone_names", "FROM zone_names_new")
+
+VERSION_ARCHIVE_SQL = f"""
+WITH delivered AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY regulation_id, exported_at ORDER BY last_modified DESC NULLS LAST,
+                                 {', '.join(f'{c} NULLS FIRST' for c in EXPORT_COLUMNS)}) AS rn
+    FROM reg_export WHERE regulation_id IS NOT NULL) WHERE rn = 1),
+known AS (
+  SELECT d.* EXCLUDE (rn) FROM delivered d
+  WHERE NOT EXISTS (SELECT 1 FROM delivered e WHERE e.regulation_id = d.regulation_id AND e.exported_at < d.exported_at
+                    AND (e.last_modified > d.last_modified OR (d.last_modified IS NULL AND e.last_modified IS NOT NULL))))
+SELECT k.*, (SELECT min(n.exported_at) FROM known n
+             WHERE n.regulation_id = k.regulation_id AND n.exported_at > k.exported_at) AS superseded_at
+FROM known k
+"""
 
 
 def all_sql() -> dict[str, str]:
@@ -709,5 +726,7 @@ def all_sql() -> dict[str, str]:
         "start_fields": START_FIELDS_SQL,
         "end_fields": END_FIELDS_SQL,
         "plan_charts": PLAN_CHARTS_SQL,
+        "refresh_lookups": REFRESH_LOOKUPS_SQL,
+        "version_archive": VERSION_ARCHIVE_SQL,
     }
     return named
