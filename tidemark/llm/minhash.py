@@ -1,15 +1,15 @@
 """Near-duplicate documents by MinHash over word shingles.
 
 Every text's distinct shingles give many universal hash minima. Bands of minima deal documents to
-buckets; each bucket first compares its members with one pivot at a time, which joins most groups.
-Members that are still apart then all meet each other, in blocks. Candidates pass a comparison of
-whole signatures, then of whole shingle sets. Groups are connected components.
+buckets. Each document is first compared with one member of its buckets, which joins most groups. In
+buckets whose members are still apart, all then meet each other in blocks: signatures tell who has a
+likely partner, and whole shingle sets are compared inside the block's task, which returns one link for
+each group it joins, never the pairs. Groups are connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tidemark.llm.storage import written
 
 BANDS, ROWS = 24, 5
 PART_MEMBERS = 256
+PART_SHINGLES = 1 << 20
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +83,8 @@ def _alike(similarity: float):
     return keep
 
 
-def _alike_in_blocks(similarity: float):
-    """Pairs of different components in each block whose signatures agree as far as needed."""
+def _partnered(similarity: float):
+    """Members of each block whose signature agrees, as far as needed, with one of another component."""
     least = _least_agreement(similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,18 +92,60 @@ def _alike_in_blocks(similarity: float):
             blocks = batch.column("members")
             cuts = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False))])
             ids, components, parts, signatures = blocks.flatten().flatten()
-            ids, components, parts = (x.to_numpy(zero_copy_only=False) for x in (ids, components, parts))
+            components, parts = (x.to_numpy(zero_copy_only=False) for x in (components, parts))
             signatures = text_bytes(signatures)[0].reshape(-1, BANDS * ROWS)
-            found = [np.zeros((2, 0), np.int64)]
+            partnered = np.zeros(len(ids), bool)
             for low, high, begin, end in zip(*(batch.column(c).to_pylist() for c in ("low", "high")), cuts[:-1], cuts[1:], strict=True):
                 left, right = (begin + np.flatnonzero(parts[begin:end] == p) for p in (low, high))
                 equal = np.zeros((len(left), len(right)), np.uint8)
                 for x, y in zip(signatures[left].T, signatures[right].T, strict=True):
                     equal += x[:, None] == y
-                x, y = np.nonzero((equal >= least) & (components[left][:, None] != components[right]))
-                found.append(np.stack([ids[left[x]], ids[right[y]]]))
-            a, b = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                alike = (equal >= least) & (components[left][:, None] != components[right])
+                partnered[left] |= alike.any(axis=1)
+                partnered[right] |= alike.any(axis=0)
+            kept = np.flatnonzero(partnered)
+            block = np.searchsorted(cuts, kept, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(block)) for c in ("bucket", "low", "high")), ids.take(pa.array(kept)), pa.array(components[kept])],
+                ["bucket", "low", "high", "id", "component"])
+
+    return compare
+
+
+def joining_links(values: np.ndarray, offsets: np.ndarray, components: np.ndarray, part: int, whole: int) -> list[tuple[int, int]]:
+    """Links that join all components between which any two sets reach part / whole.
+
+    Sets are compared with one member at a time, those of the largest component last: once only these
+    are left, no link can be missing.
+    """
+    sizes, components = np.diff(offsets), components.copy()
+    codes = np.unique(values, return_inverse=True)[1]
+    waiting, links = np.ones(len(sizes), bool), []
+    while True:
+        names, counts = np.unique(components, return_counts=True)
+        apart = np.flatnonzero(waiting & (components != names[np.argmax(counts)]))
+        if not len(apart):
+            return links
+        at = apart[0]
+        waiting[at] = False
+        held = np.zeros(len(values), np.int64)
+        held[codes[offsets[at]:offsets[at + 1]]] = 1
+        both = np.add.reduceat(held[codes], offsets[:-1])
+        linked = np.flatnonzero((whole * both >= part * (sizes + sizes[at] - both)) & (components != components[at]))
+        joined, firsts = np.unique(components[linked], return_index=True)
+        links += [(int(at), int(linked[i])) for i in firsts]
+        components[np.isin(components, joined)] = components[at]
+
+
+def _linked(part: int, whole: int):
+    """Compares the whole shingle sets of each block's members and gives the links that join them."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                ids, components, texts = members.values.flatten()
+                links = joining_links(*_sets(texts), components.to_numpy(zero_copy_only=False), part, whole)
+                a, b = np.array(links, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
     return compare
 
@@ -132,90 +175,59 @@ def near_duplicates(documents: DataFrame, part: int = 80, whole: int = 100) -> D
     nothing; a null doc_id gives a null component and is kept; rows that repeat a doc_id share its
     component. An empty table gives no rows.
 
-    Equal sets are linked by key. All others meet in buckets: a bucket whose members are in
-    several components compares them with a new pivot on each turn, until a turn finds no link.
-    Then all members of a bucket that are still in different components are compared.
+    Equal sets are linked by key, and only the first document of each meets others.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = written(documents.mapInArrow(
         _bands, "doc_id long, n_shingles long, key_a long, key_b long, buckets array<long>"), "sketches")
     worded = found.where("n_shingles > 0 and doc_id is not null")
     firsts = written(worded.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first")), "equal-sets")
-    copies = worded.select("doc_id", "key_a", "key_b").join(firsts, ["key_a", "key_b"]).select("doc_id", "first")
-    components = written(connected_components(copies), "components")
+    copies = worded.select("doc_id", "key_a", "key_b").join(firsts, ["key_a", "key_b"]).where("doc_id <> first").select("doc_id", "first")
 
     dealt = worded.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = written(dealt.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                     .where("low < high").select("bucket"), "shared-buckets")
-    members = written(dealt.join(shared, "bucket"), "bucket-members")
+        F.col("doc_id").alias("id"), "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = written(dealt.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("high")).where("pivot < high"), "shared-buckets")
+    members = written(dealt.join(shared.select("bucket", "pivot"), "bucket"), "bucket-members")
     texts = written(documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]).mapInArrow(_signatures, "id long, signature binary, text string"), "texts")
-    tested = None
-    for turn in count():
-        pairs = _candidates(members, components, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        alike = written(_with(pairs, texts, "signature").mapInArrow(_alike(part / whole), "a long, b long"), "alike")
-        links = written(_with(alike, texts, "text").mapInArrow(_confirmed(part, whole), "a long, b long"), "confirmed")
-        if links.isEmpty():
-            if turn:
-                break
-            continue
-        components = written(connected_components(components.select("id", "component_id").union(links)), "components")
-    alike = written(_blocks(members, components, texts).mapInArrow(_alike_in_blocks(part / whole), "a long, b long")
-                    .distinct().join(tested, ["a", "b"], "left_anti"), "alike")
+    # one pair per document: the smallest of its buckets' first members
+    pairs = members.where("id <> pivot").groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b")
+    alike = written(_with(pairs, texts, "signature").mapInArrow(_alike(part / whole), "a long, b long"), "alike")
     links = written(_with(alike, texts, "text").mapInArrow(_confirmed(part, whole), "a long, b long"), "confirmed")
-    if not links.isEmpty():
-        components = written(connected_components(components.select("id", "component_id").union(links)), "components")
+    components = written(connected_components(links), "components")
+
+    block = ["bucket", "low", "high"]
+    partnered = (_blocks(members, components, texts).mapInArrow(_partnered(part / whole), "bucket long, low long, high long, id long, component long")
+                 .join(texts.select("id", "text"), "id").groupBy(*block).agg(F.collect_list(F.struct("id", "component", "text")).alias("members")))
+    joined = written(partnered.select("members").mapInArrow(_linked(part, whole), "a long, b long").distinct(), "joined")
+    components = written(connected_components(copies.union(links).union(joined)), "components")
     return (found.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component"))
-
-
 def _blocks(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Blocks in which all members of a bucket that are in different components meet.
 
-    Members are dealt to parts of about PART_MEMBERS, and a block holds two parts. Those of the
-    bucket's largest component have parts of their own, which meet only the parts of the others.
+    Members are dealt to parts of about PART_MEMBERS, fewer if their sets are large, and a block holds
+    two parts. Those of the bucket's largest component have parts of their own, which meet only the
+    parts of the others.
     """
-    placed = written(_placed(members, components), "placed")
-    sizes = placed.groupBy("bucket", "component").count()
+    placed = written(members.join(components, "id", "left").select(
+        "bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("component")), "placed")
+    sizes = placed.groupBy("bucket", "component").agg(
+        F.sum(F.expr(f"greatest(1 / {PART_MEMBERS}, n_shingles / {PART_SHINGLES})")).alias("parts"))
     open_ = written(sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("total")).where("most.count < total").select(
-        "bucket", F.col("most.component").alias("largest"),
-        F.expr(f"ceil((total - most.count) / {PART_MEMBERS})").alias("others"), F.expr(f"ceil(most.count / {PART_MEMBERS})").alias("own")), "open-buckets")
+        F.max(F.struct("parts", "component")).alias("most"), F.sum("parts").alias("total"), F.count("*").alias("components"))
+        .where("components > 1").select("bucket", F.col("most.component").alias("largest"),
+        F.expr("greatest(1, ceil(total - most.parts))").alias("others"), F.expr("ceil(most.parts)").alias("own")), "open-buckets")
     dealt = placed.join(open_, "bucket").withColumn("part", F.expr(
         "if(component = largest, others + pmod(xxhash64(id), own), pmod(xxhash64(id), others))"))
     meeting = dealt.withColumn("other", F.explode(F.expr("sequence(0L, if(component = largest, others, others + own) - 1)")))
     return (meeting.join(texts.select("id", "signature"), "id")
             .groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-            .agg(F.collect_list(F.struct("id", "component", "part", "signature")).alias("members")).drop("bucket"))
-
-
-def _candidates(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's pivot and its members in other components.
-
-    The first turn takes each member's smallest pivot only, which settles most groups; later turns
-    take all pivots, drawn anew each turn.
-    """
-    placed = _placed(members, components)
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    pivots = written(placed.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "id", "component")).alias("pivot"),
-        F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("other")), "pivots")
-    met = placed.join(pivots, "bucket").where("component <> other")
-    if not turn:
-        return met.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b")
-    return met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+            .agg(F.collect_list(F.struct("id", "component", "part", "signature")).alias("members")))
 
 
 def _with(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
