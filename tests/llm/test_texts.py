@@ -213,3 +213,17 @@ def _saved(df) -> str:
     path = new_work_dir(df.sparkSession, "stage-test")
     df.write.parquet(path)
     return path
+
+
+def test_a_passage_is_found_beside_documents_that_hold_only_parts_of_it(spark):
+    # made-up words: in each group two documents share 60 words, and two earlier ones hold parts of these
+    draw = np.random.default_rng(8)
+    words = lambda n: " ".join(f"w{x}" for x in draw.integers(0, 10**9, n))
+    rows = []
+    for group in range(60):
+        shared = words(60).split()
+        texts = [" ".join(shared[:35]), " ".join(shared[25:]), " ".join(shared), " ".join(shared)]
+        rows += [(10 * group + i, f"{words(80)} {t} {words(80)}") for i, t in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(10 * g + 3, 10 * g + 2) for g in range(60)}
+    assert all(r.n_words == 60 for r in found)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import SHINGLE_WORDS, hashed_words, mix, shingles, text_slices, universal_hashes
 from tidemark.llm.storage import written
+from tidemark.operators.versions import with_previous
+from tidemark.session import work_root
 
 HASHES = 8
 ENOUGH_HASHES = 2
@@ -61,25 +63,43 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, repeated: np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's windows: their shingle and the bytes from start to shingle to end."""
+def _text_windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per hash function: shingle key, text, first, smallest and end place of all compact windows.
+
+    Places are bytes of the text. A key holds the hash function too, so that only windows of one function meet.
+    """
     width = PASSAGE_WORDS - SHINGLE_WORDS + 1
     factors, terms = universal_hashes(HASHES, seed=2)
+    hashes, firsts, lasts, words = hashed_words(batch.column("text"))
+    values, offsets = shingles(hashes, words)
+    repeated = _spread(values, offsets, width)
+    # a text of n words has n - 4 shingles: their places in the word arrays differ by text
+    shift = words[:-1] - offsets[:-1]
+    for k in range(HASHES):
+        begins, places, ends = compact_windows(mix(values * factors[k] + terms[k]), offsets, repeated, width)
+        text = np.searchsorted(offsets, places, side="right") - 1
+        keys = (values[places] + np.uint64(k)).view(np.int64)
+        yield keys, text, firsts[begins + shift[text]], firsts[places + shift[text]], lasts[ends + shift[text] + SHINGLE_WORDS - 2]
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle keys of every document's windows."""
+    for batch in text_slices(batches):
+        doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for keys, text, *_ in _text_windows(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(doc_ids[text].astype(np.int64))], ["shingle", "doc_id"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows whose shingle key is in `shared`: their key and the bytes from start to shingle to end."""
     for batch in text_slices(batches):
-        hashes, firsts, lasts, words = hashed_words(batch.column("text"))
-        values, offsets = shingles(hashes, words)
-        repeated = _spread(values, offsets, width)
         doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        # a text of n words has n - 4 shingles: their places in the word arrays differ by text
-        shift = words[:-1] - offsets[:-1]
-        for k in range(HASHES):
-            begins, places, ends = compact_windows(mix(values * factors[k] + terms[k]), offsets, repeated, width)
-            text = np.searchsorted(offsets, places, side="right") - 1
-            begins, at, ends = begins + shift[text], places + shift[text], ends + shift[text] + SHINGLE_WORDS - 2
+        shared = batch.column("shared").flatten().to_numpy(zero_copy_only=False)
+        for k, (keys, text, *places) in enumerate(_text_windows(batch)):
+            met = np.isin(keys, shared)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((values[places] + np.uint64(k)).view(np.int64)), pa.array(np.full(len(at), 1 << k, np.int32)),
-                 pa.array(doc_ids[text].astype(np.int64)), pa.array(firsts[begins].astype(np.int32)),
-                 pa.array(firsts[at].astype(np.int32)), pa.array(lasts[ends].astype(np.int32))],
+                [pa.array(keys[met]), pa.array(np.full(met.sum(), 1 << k, np.int32)), pa.array(doc_ids[text[met]].astype(np.int64)),
+                 *(pa.array(p[met].astype(np.int32)) for p in places)],
                 ["shingle", "hash", "doc_id", "begin", "at", "end"])
 
 
@@ -135,17 +155,26 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Two passages are the same if their five-word shingles agree to SIMILARITY or more. `documents`
     needs doc_id (long) and text. Returns doc_id, begin and end (bytes of the UTF-8 text), n_words
-    and first_doc_id, the document that keeps the passage. Passages of one document may overlap.
+    and first_doc_id, an earlier document that has the passage. Passages of one document may overlap.
     Repeats inside one document, null ids, null texts and texts of fewer words give no rows.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = written(documents.where("doc_id is not null").mapInArrow(
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    work_root(documents.sparkSession)
+    # most windows meet no other: their shingles are sorted out first, without places
+    keys = documents.mapInArrow(_keys, "shingle long, doc_id long")
+    common = written(keys.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                     .where("low < high").select("shingle"), "common-shingles")
+    shared = written(keys.join(common, "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("shared")), "shared-shingles")
+    windows = written(documents.join(shared, "doc_id").mapInArrow(
         _windows, "shingle long, hash int, doc_id long, begin int, at int, end int"), "windows")
-    # the first document with a shingle stands for all others, so that no pairs within a group arise
-    first = F.min(F.struct("doc_id", "begin", "at", "end"))
-    firsts = written(windows.groupBy("shingle").agg(first.alias("first"), F.max("doc_id").alias("last"))
-                     .where("first.doc_id < last").select("shingle", "first"), "first-windows")
-    met = (windows.join(firsts, "shingle").where("doc_id > first.doc_id")
+    # each window meets the first document with its shingle and the one before its own, never all of them
+    place = F.struct("doc_id", "begin", "at", "end")
+    firsts = windows.groupBy("shingle").agg(F.min(place).alias("first"))
+    by_doc = windows.groupBy("shingle", "doc_id").agg(F.min(F.struct("begin", "at", "end", "hash")).alias("place"))
+    before = with_previous(by_doc.select("shingle", "doc_id", "place.*"), "shingle", ["doc_id"], ["doc_id", "begin", "at", "end"]).where("_has_prev")
+    previous = before.select("shingle", "hash", "doc_id", "begin", "at", "end",
+                             F.struct(*[F.col(f"_prev_{c}").alias(c) for c in ("doc_id", "begin", "at", "end")]).alias("first"))
+    met = (windows.join(firsts, "shingle").where("doc_id > first.doc_id").unionByName(previous)
            .withColumn("before", F.expr("least(at - begin, first.at - first.begin)"))
            .withColumn("after", F.expr("least(end - at, first.end - first.at)")))
     pairs = written(met.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id")).agg(
