@@ -13,18 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import SHINGLE_WORDS, hashed_words, mix, shingles, text_slices, universal_hashes
 from tidemark.llm.storage import written
-from tidemark.operators.versions import with_previous
-from tidemark.session import work_root
 
 HASHES = 8
 ENOUGH_HASHES = 2
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
+# Where a window lies: its document and the first bytes of the window and its shingle, and the window's end.
+PLACE = ["doc_id", "begin", "at", "end"]
+PLACE_TYPES = [np.int64, np.int32, np.int32, np.int32]
 
 
 def _spread(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -63,44 +64,47 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, repeated: np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _text_windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per hash function: shingle key, text, first, smallest and end place of all compact windows.
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document's windows: their shingle and the bytes from start to shingle to end.
 
-    Places are bytes of the text. A key holds the hash function too, so that only windows of one function meet.
+    Where several texts of a slice have a window with one shingle, only the first of them goes on to
+    meet other slices. The later ones meet the first and the one before them here: they carry that
+    window along as partner_* and get a number of their own for `shingle`. So a shingle that very many
+    documents have gives one row per slice to the tasks behind.
     """
     width = PASSAGE_WORDS - SHINGLE_WORDS + 1
     factors, terms = universal_hashes(HASHES, seed=2)
-    hashes, firsts, lasts, words = hashed_words(batch.column("text"))
-    values, offsets = shingles(hashes, words)
-    repeated = _spread(values, offsets, width)
-    # a text of n words has n - 4 shingles: their places in the word arrays differ by text
-    shift = words[:-1] - offsets[:-1]
-    for k in range(HASHES):
-        begins, places, ends = compact_windows(mix(values * factors[k] + terms[k]), offsets, repeated, width)
-        text = np.searchsorted(offsets, places, side="right") - 1
-        keys = (values[places] + np.uint64(k)).view(np.int64)
-        yield keys, text, firsts[begins + shift[text]], firsts[places + shift[text]], lasts[ends + shift[text] + SHINGLE_WORDS - 2]
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle keys of every document's windows."""
-    for batch in text_slices(batches):
-        doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for keys, text, *_ in _text_windows(batch):
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(doc_ids[text].astype(np.int64))], ["shingle", "doc_id"])
-
-
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose shingle key is in `shared`: their key and the bytes from start to shingle to end."""
     for batch in text_slices(batches):
-        doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        shared = batch.column("shared").flatten().to_numpy(zero_copy_only=False)
-        for k, (keys, text, *places) in enumerate(_text_windows(batch)):
-            met = np.isin(keys, shared)
+        hashes, firsts, lasts, words = hashed_words(batch.column("text"))
+        values, offsets = shingles(hashes, words)
+        repeated = _spread(values, offsets, width)
+        doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        # a text of n words has n - 4 shingles: their places in the word arrays differ by text
+        shift = words[:-1] - offsets[:-1]
+        for k in range(HASHES):
+            begins, places, ends = compact_windows(mix(values * factors[k] + terms[k]), offsets, repeated, width)
+            text = np.searchsorted(offsets, places, side="right") - 1
+            keys, docs = values[places] + np.uint64(k), doc_ids[text]
+            place = [docs, firsts[begins + shift[text]], firsts[places + shift[text]], lasts[ends + shift[text] + SHINGLE_WORDS - 2]]
+            order = np.lexsort((docs, keys))
+            new_key = np.append(True, keys[order][1:] != keys[order][:-1])[:len(order)]
+            new_doc = new_key | np.append(True, docs[order][1:] != docs[order][:-1])[:len(order)]
+            at = np.arange(len(order))
+            head = np.maximum.accumulate(np.where(new_key, at, 0))
+            # the last window of the document before this one; the head's own windows have none
+            before = np.maximum.accumulate(np.where(new_doc, at, 0)) - 1
+            later = np.flatnonzero(before >= head)
+            twice = later[before[later] > head[later]]
+            alone = np.flatnonzero(before < head)
+            rows = order[np.concatenate([alone, later, twice])]
+            partners = order[np.concatenate([alone, before[later], head[twice]])]
+            unmet = np.arange(len(rows)) < len(alone)
+            shingle = np.where(unmet, keys[rows], mix(keys[rows] ^ mix(docs[rows].view(np.uint64))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[met]), pa.array(np.full(met.sum(), 1 << k, np.int32)), pa.array(doc_ids[text[met]].astype(np.int64)),
-                 *(pa.array(p[met].astype(np.int32)) for p in places)],
-                ["shingle", "hash", "doc_id", "begin", "at", "end"])
+                [pa.array(shingle.view(np.int64)), pa.array(np.full(len(rows), 1 << k, np.int32)),
+                 *(pa.array(c[rows].astype(t)) for c, t in zip(place, PLACE_TYPES, strict=True)),
+                 *(pa.array(c[partners].astype(t), mask=unmet) for c, t in zip(place, PLACE_TYPES, strict=True))],
+                ["shingle", "hash", *PLACE, *(f"partner_{c}" for c in PLACE)])
 
 
 def _matching(values: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -159,22 +163,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Repeats inside one document, null ids, null texts and texts of fewer words give no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    work_root(documents.sparkSession)
-    # most windows meet no other: their shingles are sorted out first, without places
-    keys = documents.mapInArrow(_keys, "shingle long, doc_id long")
-    common = written(keys.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                     .where("low < high").select("shingle"), "common-shingles")
-    shared = written(keys.join(common, "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("shared")), "shared-shingles")
-    windows = written(documents.join(shared, "doc_id").mapInArrow(
-        _windows, "shingle long, hash int, doc_id long, begin int, at int, end int"), "windows")
+    places = ", ".join(f"{c} {t}" for c, t in zip(PLACE, ["long", "int", "int", "int"], strict=True))
+    windows = documents.mapInArrow(_windows, f"shingle long, hash int, {places}, partner_{places.replace(', ', ', partner_')}")
     # each window meets the first document with its shingle and the one before its own, never all of them
-    place = F.struct("doc_id", "begin", "at", "end")
-    firsts = windows.groupBy("shingle").agg(F.min(place).alias("first"))
-    by_doc = windows.groupBy("shingle", "doc_id").agg(F.min(F.struct("begin", "at", "end", "hash")).alias("place"))
-    before = with_previous(by_doc.select("shingle", "doc_id", "place.*"), "shingle", ["doc_id"], ["doc_id", "begin", "at", "end"]).where("_has_prev")
-    previous = before.select("shingle", "hash", "doc_id", "begin", "at", "end",
-                             F.struct(*[F.col(f"_prev_{c}").alias(c) for c in ("doc_id", "begin", "at", "end")]).alias("first"))
-    met = (windows.join(firsts, "shingle").where("doc_id > first.doc_id").unionByName(previous)
+    in_order = Window.partitionBy("shingle").orderBy("doc_id", "begin")
+    partner = F.when(F.col("partner_doc_id").isNotNull(), F.struct(*[F.col(f"partner_{c}").alias(c) for c in PLACE]))
+    found = windows.select("shingle", "hash", *PLACE, partner.alias("partner"), F.first(F.struct(*PLACE)).over(in_order).alias("earliest"),
+                           F.lag(F.struct(*PLACE)).over(in_order).alias("previous"))
+    met = (found.select("hash", *PLACE, F.explode(F.array_distinct(F.array("partner", "earliest", "previous"))).alias("first"))
+           .where("first.doc_id < doc_id")
            .withColumn("before", F.expr("least(at - begin, first.at - first.begin)"))
            .withColumn("after", F.expr("least(end - at, first.end - first.at)")))
     pairs = written(met.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id")).agg(
