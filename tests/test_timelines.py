@@ -4,6 +4,7 @@ against time travel."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -81,8 +82,8 @@ def test_timelines_of_the_tables_equal_a_count_of_every_day(odd_history):
 
 def made_up(spark, rows: list[dict], **common):
     """History rows made up for the test: each dict gives some columns, the rest are null."""
-    columns = {**dict.fromkeys([*timeline.RULE_GROUP, "value", "value_units", *timeline.TIMING_COLUMNS, "regulation_id"]), "reg_removed": 0}
-    kinds = {"regulation_id": "long", "reg_removed": "int", "start_date": "date", "end_date": "date", "start_month": "int",
+    columns = {**dict.fromkeys([*timeline.RULE_GROUP, "value", "value_units", *timeline.TIMING_COLUMNS, "regulation_id"]), "reg_removed": 0, "adjustment": 0}
+    kinds = {"regulation_id": "long", "reg_removed": "int", "adjustment": "int", "start_date": "date", "end_date": "date", "start_month": "int",
              "start_day": "int", "end_month": "int", "end_day": "int"}
     schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)
     return spark.createDataFrame([tuple((columns | common | {"regulation_id": i} | r).values()) for i, r in enumerate(rows)], schema)
@@ -113,6 +114,33 @@ def test_timelines_of_one_very_large_group(spark):
     assert check_timeline(made_up(spark, rows, management_type_use="BAG LIMIT", zone_use=None)) > 100
 
 
+def test_redundant_rules_equal_a_count_without_each_rule(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(160):
+        start = dt.date(2024, 1, 1) + draw.randrange(200) * DAY
+        rows.append(dict(start_date=start, end_date=start + draw.randrange(-1, 90) * DAY, value=draw.choice(["1", "1", "2", None]),
+                         spp_name=f"S{i % 12}", adjustment=int(i % 9 == 0), management_type_use="BAG LIMIT"))
+    history = made_up(spark, rows)
+
+    def governed(spans) -> dict:
+        best: dict = {}
+        for group, rule, value, first, last in spans:
+            for day in days_of(first, last):
+                best[group, day] = max(best.get((group, day), (dt.date.min, -1, None)), (first, rule, value), key=lambda c: c[:2])
+        return best
+
+    spans = [(r["spp_name"], i, r["value"], r["start_date"], r["end_date"]) for i, r in enumerate(rows) if r["end_date"] >= r["start_date"]]
+    full = governed(spans)
+    want = set()
+    for _, rule, *_ in spans:
+        without = governed([s for s in spans if s[1] != rule])
+        if rows[rule]["adjustment"] == 0 and all(k in without and without[k][2] == c[2] for k, c in full.items()):
+            want.add((rule, rows[rule]["value"], any(c[1] == rule for c in full.values())))
+    found = timeline.redundant_rules(history, LAST).select("regulation_id", "value", "governs").collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 3 and {w[2] for w in want} == {True, False}
+
+
 def test_landings_meet_the_period_of_their_day(spark):
     D = dt.date
     calendar = spark.createDataFrame([("P", None, None, "S", D(2020, 1, 10), D(2020, 1, 20), "CLOSE"), ("P", None, None, "S", D(2020, 1, 21), LAST, "OPEN")],

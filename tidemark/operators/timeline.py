@@ -58,6 +58,19 @@ _RANGES = """filter(flatten(transform(sequence(0, int(log2(to - from))), k -> tr
                if(x.low < x.high and x.high % 2 = 1, (x.high - 1) * 32 + k, null)))[0])), x -> x is not null)"""
 
 
+def _by_ranges(spans: DataFrame, keys: list[str], last_day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The spans once per dyadic range that they cover, and for each day on which the ruling claim of a
+    group can change the ranges to ask: keys, back (days before `last_day`) and range."""
+    # days count backwards from the last one, so that they are small numbers
+    spans = spans.withColumns({"from": F.datediff(F.lit(last_day), "last").cast("long"),
+                               "to": (F.datediff(F.lit(last_day), "first") + 1).cast("long")}).withColumn("ranges", F.expr(_RANGES)).checkpoint()
+    lengths = spans.groupBy(*keys).agg(F.bit_or(F.expr("aggregate(ranges, 0, (m, r) -> m | shiftleft(1, int(r % 32)))")).alias("lengths"))
+    changes = spans.select(*keys, F.explode(F.array(F.col("to") - 1, F.col("from") - 1)).alias("back")).distinct()
+    asked = changes.join(lengths, keys).select(*keys, "back", F.explode(F.expr(
+        "transform(filter(sequence(0, 31), k -> shiftright(lengths, k) % 2 = 1), k -> shiftright(back, k) * 32 + k)")).alias("range"))
+    return spans.withColumn("range", F.explode("ranges")), asked
+
+
 def ruling(spans: DataFrame, keys: list[str], last_day: dt.date) -> DataFrame:
     """The ruling claim of each group from each day on which it can change.
 
@@ -65,14 +78,8 @@ def ruling(spans: DataFrame, keys: list[str], last_day: dt.date) -> DataFrame:
     `claim` that orders the spans of a group: the greatest one rules. Returns keys, day and claim, null
     where no span covers the day. Every group ends with the day after its last span.
     """
-    # days count backwards from the last one, so that they are small numbers
-    spans = spans.select(*keys, "claim", F.datediff(F.lit(last_day), "last").cast("long").alias("from"),
-                         (F.datediff(F.lit(last_day), "first") + 1).cast("long").alias("to")).withColumn("ranges", F.expr(_RANGES)).checkpoint()
-    best = spans.select(*keys, "claim", F.explode("ranges").alias("range")).groupBy(*keys, "range").agg(F.max("claim").alias("claim"))
-    lengths = spans.groupBy(*keys).agg(F.bit_or(F.expr("aggregate(ranges, 0, (m, r) -> m | shiftleft(1, int(r % 32)))")).alias("lengths"))
-    changes = spans.select(*keys, F.explode(F.array(F.col("to") - 1, F.col("from") - 1)).alias("back")).distinct()
-    asked = changes.join(lengths, keys).select(*keys, "back", F.explode(F.expr(
-        "transform(filter(sequence(0, 31), k -> shiftright(lengths, k) % 2 = 1), k -> shiftright(back, k) * 32 + k)")).alias("range"))
+    ranged, asked = _by_ranges(spans.select(*keys, "claim", "first", "last"), keys, last_day)
+    best = ranged.groupBy(*keys, "range").agg(F.max("claim").alias("claim"))
     return (asked.join(best, [*keys, "range"], "left").groupBy(*keys, "back").agg(F.max("claim").alias("claim"))
             .select(*keys, F.date_sub(F.lit(last_day), F.col("back").cast("int")).alias("day"), "claim"))
 
@@ -94,6 +101,14 @@ def _runs(changes: DataFrame, same: str, last_day: dt.date) -> DataFrame:
 _DAY_FACTOR, _HALF_FACTOR = "20000000000000000000", "10000000000000000000"
 
 
+def _limit_claims(history: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Rows of the rules that govern a group other than closures, and their spans with a claim each."""
+    rows = history.where((F.col("reg_removed") == 0) & F.col(ID).isNotNull() & (F.col("management_type_use") != "CLOSURE"))
+    rows = rows.select(*_key(RULE_GROUP), *RULE_GROUP, ID, "value", "value_units", "adjustment", *TIMING_COLUMNS).distinct().checkpoint()
+    claim = F.expr(f"datediff(first, date'0001-01-01') * {_DAY_FACTOR} + {ID}")
+    return rows, rule_spans(rows, ["a", "b", ID], last_day).withColumn("claim", claim)
+
+
 def governing_rule_timeline(history: DataFrame, last_day: dt.date) -> DataFrame:
     """Which regulation governs each plan, sector, species, zone and type of limit at any time.
 
@@ -103,16 +118,43 @@ def governing_rule_timeline(history: DataFrame, last_day: dt.date) -> DataFrame:
     applies. One row per longest run of days governed by one regulation, both ends included; days
     without a rule have none. Nulls in a group's columns are equal.
     """
-    rows = history.where((F.col("reg_removed") == 0) & F.col(ID).isNotNull() & (F.col("management_type_use") != "CLOSURE"))
-    rows = rows.select(*_key(RULE_GROUP), *RULE_GROUP, ID, "value", "value_units", *TIMING_COLUMNS).distinct().checkpoint()
-    claim = F.expr(f"datediff(first, date'0001-01-01') * {_DAY_FACTOR} + {ID}")
-    changes = ruling(rule_spans(rows, ["a", "b", ID], last_day).withColumn("claim", claim), ["a", "b"], last_day)
+    rows, spans = _limit_claims(history, last_day)
+    changes = ruling(spans, ["a", "b"], last_day)
     changes = changes.withColumn(ID, F.expr(f"cast(claim - ((claim + {_HALF_FACTOR}) div {_DAY_FACTOR}) * {_DAY_FACTOR} as bigint)"))
     named = rows.select("a", "b", *RULE_GROUP, ID, "value", "value_units").distinct()
     return _runs(changes, ID, last_day).join(named, ["a", "b", ID]).select(
         *RULE_GROUP, "period_start", "period_end", ID, "value", "value_units")
 
 
+def redundant_rules(history: DataFrame, last_day: dt.date) -> DataFrame:
+    """Regulations without which the same values would be in force on every day up to `last_day`.
+
+    Takes groups, spans and the governing rule from `governing_rule_timeline`. Wherever a regulation
+    governs, the next in line must have the same value and units; a regulation that never governs is
+    redundant too. Each is judged alone, so two equal rules are both redundant. Adjustments never are.
+    Returns regulation_id, fmp, management_type_use, value, value_units and governs.
+    """
+    rows, spans = _limit_claims(history, last_day)
+    ranged, asked = _by_ranges(spans, ["a", "b"], last_day)
+
+    def two_best(claims: DataFrame, place: str) -> DataFrame:
+        in_line = Window.partitionBy("a", "b", place).orderBy(F.desc("claim"))
+        each = claims.groupBy("a", "b", place, ID).agg(F.max("claim").alias("claim"))
+        return each.withColumn("rank", F.row_number().over(in_line)).where("rank <= 2").drop("rank")
+
+    best = two_best(two_best(ranged, "range").join(asked.where("back >= 0"), ["a", "b", "range"]), "back")
+    pairs = best.groupBy("a", "b", "back").agg(F.max_by(ID, "claim").alias(ID), F.min_by(ID, "claim").alias("next")).select(
+        "a", "b", ID, F.when(F.col("next") != F.col(ID), F.col("next")).alias("next")).distinct()
+    values = rows.select("a", "b", ID, F.struct("value", "value_units").alias("gives")).distinct()
+    compared = pairs.join(values, ["a", "b", ID]).join(
+        values.select("a", "b", F.col(ID).alias("next"), F.col("gives").alias("next_gives")), ["a", "b", "next"], "left")
+    governing = compared.groupBy(ID).agg(F.max(F.col("next_gives").isNull() | (F.to_json("gives") != F.to_json("next_gives"))).alias("needed"))
+    applying = spans.select(ID).distinct().join(
+        rows.where("adjustment is null or adjustment <> 1").select(ID, "fmp", "management_type_use", "value", "value_units").distinct(), ID)
+    return applying.join(governing, ID, "left").where("needed is null or not needed").select(
+        ID, "fmp", "management_type_use", "value", "value_units", F.col("needed").isNotNull().alias("governs"))
+
+
 def closure_calendar(history: DataFrame, last_day: dt.date) -> DataFrame:
     """Open and closed periods of each plan, sector and species, from its first closure rule to `last_day`.
 
