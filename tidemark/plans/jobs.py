@@ -8,8 +8,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import (audit, classify, clean, families, in_force, lookups, predict, recurring, reshape,
-                                report, summary, timeline, validity, versions)
+from tidemark.operators import (audit, classify, clean, families, in_force, lookups, name_matches, predict, recurring, reshape,
+                                report, summary, timeline, trends, validity, versions)
 from tidemark.plans import merge
 from tidemark.plans.build import build_history as build_history_rows
 from tidemark.plans.build import citation_table, derive_history
@@ -384,3 +384,30 @@ def governing_rule_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def closure_calendar(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     return timeline.closure_calendar(current_history(spark, folder), timeline.last_day_of(_export(spark, folder)))
+
+
+def redundant_rules(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return timeline.redundant_rules(current_history(spark, folder), timeline.last_day_of(_export(spark, folder)))
+
+
+# --- trends and names ---------------------------------------------------------------------------
+
+def share_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.share_change_points(current_history(spark, folder))
+
+
+def rule_type_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return trends.rule_type_sequences(current_history(spark, folder))
+
+
+def share_sketches(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Stores sketches of the published history and answers from them alone."""
+    path = f"{new_work_dir(spark, 'sketches')}/sketches"
+    trends.write_share_sketches(_history(spark, folder, history), path)
+    return trends.recent_regulations(trends.read_share_sketches(spark, path))
+
+
+def zone_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return name_matches.zone_name_matches(unknown_zones(spark, folder), _tables(spark, folder).zone_names)
