@@ -227,3 +227,16 @@ def test_a_passage_is_found_beside_documents_that_hold_only_parts_of_it(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(10 * g + 3, 10 * g + 2) for g in range(60)}
     assert all(r.n_words == 60 for r in found)
+
+
+def test_quality_of_documents_with_columns_of_other_names_and_very_long_texts(spark):
+    # made-up texts: clean ones say "good words", poor ones are symbols
+    rows = [(i, "good words in a row " * (2 + i % 7) if i % 2 else "$$ ## !! " * (3 + i % 5), "s", "en", 50, "x", 1) for i in range(200)]
+    rows += [(1000, "good words in a row " * 100_000, "s", "en", 2_000_000, "x", 1), (None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, good string, quality int")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(150)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.kept for r in quality.score_quality(docs, labels).collect()}
+    assert len(found) == 202 and found[1000] and not found[None] and all(found[i] == bool(i % 2) for i in range(200))
+    kept = quality.keep_good(docs, labels)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, k in found.items() if k}
+    assert quality.score_quality(docs.limit(0), labels).count() == 0

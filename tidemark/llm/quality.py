@@ -142,7 +142,7 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     pool = documents.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(UNLABELLED).withColumn("good", F.lit(None).cast("int"))
     ids = known.union(pool).groupBy("doc_id").agg(F.max("good").alias("good"))
     # at most LABELLED + UNLABELLED ids, so that documents are filtered where they are read
-    rows = documents.join(F.broadcast(ids), "doc_id").select("doc_id", "text", "source", "lang", "n_chars", "good")
+    rows = documents.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(ids), "doc_id")
     sample = rows.mapInArrow(_sampled, "doc_id long, good int, words array<int>, text_dense array<double>,"
                                        " tags array<int>, tag_dense array<double>").orderBy("doc_id").toArrow()
     if not sample.num_rows:
