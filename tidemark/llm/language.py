@@ -22,7 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 SAMPLE_DOCUMENTS = 8_000
-SAMPLE_BYTES = 4 * WINDOW
+SAMPLE_CHARS = 4 * WINDOW
 STEPS, BATCH, RATE = 1_500, 64, 0.01
 WINDOWS_AT_ONCE = 64
 
@@ -105,11 +105,17 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def train_network(labelled: DataFrame) -> ByteNetwork | None:
     """Trains on at most SAMPLE_DOCUMENTS rows of `labelled` (doc_id, text, lang), chosen by hash.
 
-    Of each text the first SAMPLE_BYTES bytes serve as examples. Null labels, null texts and
-    texts without letters are left out; None if nothing is left.
+    Of each text a stretch of SAMPLE_CHARS characters from anywhere in it serves as example. Null labels,
+    null texts and texts without letters are left out; None if nothing is left.
     """
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select(F.xxhash64("doc_id").alias("order"), "lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    labelled = labelled.where("lang is not null").select("lang", "text", F.xxhash64("doc_id").alias("order"))
+    # only about twice as many rows as needed are sorted, however large the table is
+    share = 2 * SAMPLE_DOCUMENTS / max(labelled.count(), 1)
+    if share < 1:
+        labelled = labelled.where(F.col("order") < int(2**64 * share) - 2**63)
+    start = F.pmod(F.xxhash64("order"), F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
+    rows = (labelled.where(F.col("text").rlike(r"\p{L}"))
+            .select("order", "lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
             .orderBy("order", "lang", "text").limit(SAMPLE_DOCUMENTS).toArrow())
     if not rows.num_rows:
         return None
