@@ -74,8 +74,8 @@ def test_components_of_chains_and_stars(spark):
 
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = np.random.default_rng(6)
-    for _ in range(100):
-        costs = draw.normal(0, 2, 7)
+    for _ in range(300):
+        costs = draw.normal(0, 1, 7)
         ties = {(a, b): float(draw.random() * 2) for a in range(7) for b in range(a + 1, 7) if draw.random() < 0.4}
 
         def price(labels, costs=costs, ties=ties) -> float:
@@ -108,3 +108,35 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert found[2].text.split("\n") == ["The title of it", "A long paragraph with many words in it, so that it reads as running text.", "Short.",
                                          "Another paragraph that goes on for a while and ends here."]
     assert [found[i].text for i in (3, 4, 5)] == ["", "", ""] and found[1].n_chars == len(found[1].text)
+
+
+PROSE = "The boats came back to the harbour before noon, and the crews sold what they had caught on the quay."
+
+
+def test_page_text_looks_past_names_that_do_not_fit(spark):
+    menu = "<nav><a href=/>Home</a><a href=/news>News</a></nav>"
+    paragraphs = f"<p>{PROSE}</p><p>So it was.</p><p>{PROSE}</p>"
+    rows = [(1, "u", f"<body><form action=/><div>{menu}</div><h1>Boats</h1>{paragraphs * 3}<footer>Contact</footer></form>"),
+            (2, "u", f"<body>{menu}<article class='content no-sidebar'><h1>Boats</h1>{paragraphs}</article>"),
+            (3, "u", f"<body>{menu}<div class=post><header class='entry-header'><h1>Boats</h1></header>{paragraphs}</div>"),
+            (4, "u", f"<body>{menu}<div id='promo-layout'><h1>Boats</h1>{paragraphs * 3}</div>"),
+            (5, "u", f"<body>{menu}<div class=post><h1>Boats</h1>{paragraphs}<form><label>Your name</label><p>Write to us.</p></form></div>")]
+    found = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = [PROSE, "So it was.", PROSE]
+    assert {i: t.split("\n") for i, t in found.items()} == {i: ["Boats", *text * (3 if i in (1, 4) else 1)] for i in range(1, 6)}
+
+
+def test_the_cut_keeps_short_lines_amid_paragraphs():
+    found = html.blocks(f"<body><div><p>{PROSE}</p><p>Yes</p><p>{PROSE}</p></div><div><p><a href=1>One</a></p><p><a href=2>Two</a></p></div>")
+    alone = [float(np.dot(html._features(b), html.PRIOR)) > 0 for b in found]
+    assert alone == [True, False, True, False, False]
+    assert html.label_blocks(found, html.PRIOR) == [True, True, True, False, False]
+
+
+def test_long_pages_and_empty_tables_of_pages(spark):
+    sizes = np.random.default_rng(3).choice([1, 2, 4, 8, 30], 8000)
+    page = "<body>" + "".join(f"<p>{' '.join(['word'] * n)}{'.' if n > 3 else ''}</p>" for n in sizes)
+    schema = "page_id long, url string, html string, text string, name int"
+    rows = html.extract_text(spark.createDataFrame([(1, "u", page, "own", 1), (1, "u", page, "own", 1)], schema)).collect()
+    assert len(rows) == 2 and rows[0] == rows[1] and rows[0].n_chars > 0.9 * sum(sizes * 5)
+    assert html.extract_text(spark.createDataFrame([], schema)).collect() == []

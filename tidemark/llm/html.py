@@ -1,9 +1,9 @@
 """Main text of web pages by a minimum cut over their text blocks.
 
-Every block gets a cost for being called content and one for being called boilerplate: what its
-surrounding elements say about it, and what a classifier trained on such pages says about its
-shape. Neighbouring blocks and blocks of one parent are tied together. The cheapest labelling is
-the minimum cut between the two labels.
+A classifier prices both labels of every block, content and boilerplate, from the block's shape
+and from what the elements around it are called. Neighbouring blocks and blocks of one parent are
+tied together. The cheapest labelling is the minimum cut between the two labels, so a short line
+amid paragraphs stays with them, and no single name in the markup decides alone.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import text_slices
+from tidemark.llm.storage import small_hashes
 
 SAMPLE_PAGES = 2_000
 NEXT_TO, SAME_PARENT = 1.0, 1.5
-SAYS_CONTENT, SAYS_BOILERPLATE, SAYS_CLEARLY = 6.0, -6.0, -12.0
+UNLIKE = 0.25  # share of a tie that is left between blocks of differently named elements
+WRAPPER = 0.75  # an element with more than this share of a page's text is the page, whatever its name
+# what an element's name says about its text
+NOTHING, CONTENT, BOILERPLATE, CLEARLY_BOILERPLATE = range(4)
+# before training: constant, text in links, length, end of a sentence, length of words, and the three names
+PRIOR = np.array([-1.0, -3.0, 3.0, 0.5, 0.0, 3.0, -5.0, -9.0])
 
 # elements whose content is never text of the page
 HIDDEN = "script|style|template|noscript|svg|iframe|object|select|textarea|button|title"
@@ -38,7 +45,9 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 CONTENT_TAGS = {"article", "main"}
-BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+CLEAR_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
+# layout classes such as `no-sidebar` name what is elsewhere
+ELSEWHERE = {"no", "not", "without", "has", "with", "hide", "hidden"}
 CONTENT_WORDS = set("article articlebody content entry main post story".split())
 BOILERPLATE_WORDS = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies footer
     gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related
@@ -47,11 +56,11 @@ COMMENT_WORDS = set("comment comments commentlist disqus discussion replies resp
 
 
 class Element(NamedTuple):
-    """An open element: its tag, what it says about its text (see SAYS_*) and its number."""
+    """An element of a page: its tag, the number of the one around it, and its own name (see NOTHING)."""
 
     tag: str
-    says: float
-    number: int
+    parent: int
+    name: int
 
 
 class Block(NamedTuple):
@@ -59,33 +68,56 @@ class Block(NamedTuple):
 
     text: str
     linked: float
-    says: float
+    name: int
     parent: int
 
 
-def _says(tag: str, rest: str, above: float) -> float:
-    """What an element says about its text, given what the elements around it say."""
-    if above <= SAYS_CLEARLY or tag in {"html", "head", "body"}:
-        return above
-    words = set()
-    if rest:
-        for groups in HINTS.findall(rest):
-            words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(groups)).lower()))
-    if tag in BOILERPLATE_TAGS or words & COMMENT_WORDS:
-        return SAYS_CLEARLY
-    if tag in CONTENT_TAGS:
-        return SAYS_BOILERPLATE if words & BOILERPLATE_WORDS else SAYS_CONTENT
-    if words & BOILERPLATE_WORDS or tag == "header" and above <= 0:
-        return SAYS_BOILERPLATE
-    return SAYS_CONTENT if words & CONTENT_WORDS and above >= 0 else above
+def _name(tag: str, rest: str) -> int:
+    """What an element's tag and its classes, ids and roles say about its text."""
+    said = {CLEARLY_BOILERPLATE} if tag in CLEAR_TAGS else {BOILERPLATE} if tag == "form" else {CONTENT} if tag in CONTENT_TAGS else set()
+    values = " ".join("".join(groups) for groups in HINTS.findall(rest)) if rest else ""
+    for value in values.split():
+        words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
+        if words[0] in ELSEWHERE:
+            continue
+        if COMMENT_WORDS.intersection(words):
+            said.add(CLEARLY_BOILERPLATE)
+        elif found := BOILERPLATE_WORDS.intersection(words):
+            # an `entry-header` is the heading of the entry
+            said.add(CONTENT if found == {"header"} and CONTENT_WORDS.intersection(words) - {"main"} else BOILERPLATE)
+        elif CONTENT_WORDS.intersection(words):
+            said.add(CONTENT)
+    if tag == "header" and not said:
+        return BOILERPLATE
+    return max(said, default=NOTHING)
+
+
+def _names_in_place(elements: list[Element], held: list[int]) -> list[int]:
+    """What the elements around each element's text say together; `held` is the text in each alone."""
+    total = list(held)
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].parent] += total[i]
+    names = [NOTHING]
+    for i, (tag, parent, name) in enumerate(elements[1:], 1):
+        above = names[parent]
+        if above == CLEARLY_BOILERPLATE or tag in {"html", "head", "body"} or tag == "header" and above == CONTENT and name == BOILERPLATE:
+            name = above
+        elif name == BOILERPLATE and total[i] > WRAPPER * total[0]:
+            name = above
+        elif name == NOTHING or name == CONTENT and above == BOILERPLATE and tag not in CONTENT_TAGS:
+            name = above
+        names.append(name)
+    return names
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; broken markup is read as browsers roughly do."""
-    found: list[Block] = []
-    stack = [Element("", 0.0, 0)]
+    found: list[tuple[str, float, int]] = []
+    elements = [Element("", 0, NOTHING)]
+    held = [0]
+    open_elements = [0]
     parts: list[str] = []
-    linked, links, number, at = 0, 0, 0, 0
+    linked, links, at = 0, 0, 0
 
     def flush() -> None:
         nonlocal linked
@@ -93,7 +125,8 @@ def blocks(page: str) -> list[Block]:
             raw = "".join(parts)
             text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
             if text:
-                found.append(Block(text, min(1.0, linked / len(text)), stack[-1].says, stack[-2].number if len(stack) > 1 else 0))
+                found.append((text, min(1.0, linked / len(text)), open_elements[-1]))
+                held[open_elements[-1]] += len(text)
             parts.clear()
         linked = 0
 
@@ -110,37 +143,45 @@ def blocks(page: str) -> list[Block]:
             links = 0 if match["close"] else 1
         if tag == "br":
             parts.append(" ")
-        if tag in INLINE and not (match["rest"] and HINTS.search(match["rest"])) or tag in EMPTY:
-            if tag in EMPTY and tag not in INLINE and tag != "br":
+        if tag in EMPTY:
+            if tag not in INLINE and tag != "br":
                 flush()
             continue
-        if tag not in INLINE:
-            flush()
         if match["close"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    if tag in INLINE and stack[i].says != stack[i - 1].says:
-                        flush()
-                    del stack[i:]
-                    break
-        else:
-            while stack[-1].tag in CLOSED_BY_NEXT.get(tag, ()):
-                stack.pop()
-            says = _says(tag, match["rest"], stack[-1].says)
-            if tag in INLINE and says != stack[-1].says:
+            if tag not in INLINE:
                 flush()
-            number += 1
-            if not match["rest"].endswith("/"):
-                stack.append(Element(tag, says, number))
+            # the end of an inline element closes only inline ones
+            for i in range(len(open_elements) - 1, 0, -1):
+                inside = elements[open_elements[i]].tag
+                if inside == tag:
+                    flush()
+                    del open_elements[i:]
+                    break
+                if tag in INLINE and inside not in INLINE:
+                    break
+            continue
+        name = _name(tag, match["rest"])
+        if tag in INLINE and name == NOTHING:
+            continue
+        flush()
+        while elements[open_elements[-1]].tag in CLOSED_BY_NEXT.get(tag, ()):
+            open_elements.pop()
+        if not match["rest"].endswith("/"):
+            elements.append(Element(tag, open_elements[-1], name))
+            held.append(0)
+            open_elements.append(len(elements) - 1)
     parts.append(page[at:])
     flush()
-    return found
+    names = _names_in_place(elements, held)
+    return [Block(text, share, names[i], elements[i].parent) for text, share, i in found]
 
 
-def _shape(block: Block) -> list[float]:
-    """Measures of a block's text alone: links, length, and whether it reads as a sentence."""
+def _features(block: Block) -> list[float]:
+    """Links, length and whether a block reads as a sentence, in few steps each, and its elements' name."""
     words = block.text.count(" ") + 1
-    return [1.0, block.linked, min(np.log1p(words) / 4, 1.5), float(block.text[-1] in ".!?…:\"”"), min(len(block.text) / words / 10, 2.0)]
+    shape = [1.0, round(block.linked, 1), min(round(float(np.log1p(words)) / 4, 1), 1.5), float(block.text[-1] in ".!?…:\"”"),
+             min(round(len(block.text) / words / 10, 1), 2.0)]
+    return shape + [float(block.name == name) for name in (CONTENT, BOILERPLATE, CLEARLY_BOILERPLATE)]
 
 
 def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
@@ -166,78 +207,120 @@ def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[
             near[a] = {}
     rest = [a for a, label in enumerate(labels) if label is None]
     if rest:
-        source, sink = -1, -2
-        room = {a: dict(near[a]) for a in rest} | {source: {}, sink: {}}
-        for a in rest:
-            room[source][a], room[a][source] = max(costs[a], 0.0), 0.0
-            room[a][sink], room[sink][a] = max(-costs[a], 0.0), 0.0
-        while True:
-            came, queue = {source: source}, deque([source])
-            while queue and sink not in came:
-                a = queue.popleft()
-                for b, left in room[a].items():
-                    if left > 1e-9 and b not in came:
-                        came[b] = a
-                        queue.append(b)
-            if sink not in came:
-                break
-            path = [sink]
-            while path[-1] != source:
-                path.append(came[path[-1]])
-            flow = min(room[a][b] for b, a in zip(path, path[1:], strict=False))
-            for b, a in zip(path, path[1:], strict=False):
-                room[a][b] -= flow
-                room[b][a] += flow
-        for a in rest:
-            labels[a] = a in came
+        for a, content in zip(rest, _flow([costs[a] for a in rest], rest, near), strict=True):
+            labels[a] = content
     return labels
 
 
-def main_text(page: str | None, weights: np.ndarray) -> str:
-    """Content blocks of a page, one per line."""
-    found = blocks(page or "")
-    costs = [b.says + float(np.clip(np.dot(_shape(b), weights), -3, 3)) for b in found]
+def _flow(costs: list[float], nodes: list[int], near: list[dict[int, float]]) -> list[bool]:
+    """Which nodes stay on the source's side of a maximum flow, found by blocking flows.
+
+    Nodes with a positive cost are fed by the source, those with a negative one drain into the sink.
+    """
+    place = {a: i for i, a in enumerate(nodes)}
+    room = [{place[b]: weight for b, weight in near[a].items()} for a in nodes]
+    edges = [list(ties) for ties in room]
+    feed, drain = [max(c, 0.0) for c in costs], [max(-c, 0.0) for c in costs]
+    least = 1e-9
+    while True:
+        level = [0 if left > least else -1 for left in feed]
+        wave = [i for i, at in enumerate(level) if at == 0]
+        reached = False
+        while wave and not reached:
+            reached = any(drain[i] > least for i in wave)
+            following = []
+            for i in wave if not reached else ():
+                for j, left in room[i].items():
+                    if left > least and level[j] < 0:
+                        level[j] = level[i] + 1
+                        following.append(j)
+            wave = following
+        if not reached:
+            return [at >= 0 for at in level]
+        tried = [0] * len(nodes)
+        for start in range(len(nodes)):
+            path = [start]
+            while path and feed[start] > least:
+                i = path[-1]
+                if drain[i] > least:
+                    flow = min([feed[start], drain[i]] + [room[a][b] for a, b in pairwise(path)])
+                    feed[start] -= flow
+                    drain[i] -= flow
+                    full = len(path)
+                    for n, (a, b) in enumerate(pairwise(path), 1):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                        if room[a][b] <= least:
+                            full = min(full, n)
+                    del path[full:]
+                    continue
+                if tried[i] == len(edges[i]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                elif level[j := edges[i][tried[i]]] == level[i] + 1 and room[i][j] > least:
+                    path.append(j)
+                else:
+                    tried[i] += 1
+
+
+def label_blocks(found: list[Block], weights: np.ndarray) -> list[bool]:
+    """Whether each block of a page is content."""
+    if not found:
+        return []
     ties: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for i, block in enumerate(found):
-        if i and found[i - 1].says == block.says:
-            ties[i - 1, i] = NEXT_TO
+        near = [(i - 1, NEXT_TO)] if i else []
         if block.parent in last:
-            pair = last[block.parent], i
-            ties[pair] = ties.get(pair, 0.0) + SAME_PARENT
+            near.append((last[block.parent], SAME_PARENT))
+        for other, weight in near:
+            ties[other, i] = ties.get((other, i), 0.0) + weight * (1.0 if found[other].name == block.name else UNLIKE)
         last[block.parent] = i
-    return "\n".join(b.text for b, content in zip(found, minimum_cut(costs, ties), strict=True) if content)
+    return minimum_cut((np.array([_features(b) for b in found]) @ weights).tolist(), ties)
+
+
+def main_text(page: str | None, weights: np.ndarray) -> str:
+    """Content blocks of a page, one per line."""
+    found = blocks(page or "")
+    return "\n".join(b.text for b, content in zip(found, label_blocks(found, weights), strict=True) if content)
 
 
-def train_shapes(pages: DataFrame) -> np.ndarray:
-    """Weights of block shapes, learned where the elements say what a block is.
+def train_weights(pages: DataFrame) -> np.ndarray:
+    """Weights of the classifier's features, learned from pages that the cut has labelled.
 
-    Uses at most SAMPLE_PAGES pages, those with the smallest hashes of their ids. A weak prior
-    holds the weights where the sample has no such elements: running text is content, links are not.
+    Uses at most SAMPLE_PAGES page ids, those with the smallest hashes. The cut labels their blocks
+    with the weights of PRIOR, which also hold the learned ones where the sample says little. Each
+    block counts a second time without its elements' name, so that shapes can judge plain pages.
     """
-    prior = np.array([-1.0, -3.0, 3.0, 0.5, 0.0])
-
-    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            rows = [(_shape(b), b.says > 0) for page in batch.column("html").to_pylist() for b in blocks(page or "") if b.says]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows], pa.bool_())],
-                                             ["shape", "content"])
-
-    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).distinct()
+            features, labels = [], []
+            for page in batch.column("html").to_pylist():
+                found = blocks(page or "")
+                features += map(_features, found)
+                labels += label_blocks(found, PRIOR)
+            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), pa.array(labels, pa.bool_())], ["features", "content"])
+
+    ids = small_hashes(pages.select("page_id"), F.xxhash64("page_id"), SAMPLE_PAGES).orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).distinct()
     # at most SAMPLE_PAGES ids, so that pages are filtered where they are read
-    rows = pages.join(F.broadcast(ids), "page_id").select("html").mapInArrow(shapes, "shape array<double>, content boolean")
-    rows = rows.groupBy("shape", "content").count().toArrow()
+    rows = pages.join(F.broadcast(ids), "page_id").select("html").mapInArrow(examples, "features array<double>, content boolean")
+    # features have few steps, so few different rows are left
+    rows = rows.groupBy("features", "content").count().toArrow()
     if not rows.num_rows:
-        return prior
-    x = np.array(rows.column("shape").to_pylist())
+        return PRIOR
+    x = np.array(rows.column("features").to_pylist())
     y, n = rows.column("content").to_numpy().astype(float), rows.column("count").to_numpy().astype(float)
     strength = min(n.sum() / 10, 100)  # a few blocks barely move the prior
     n *= np.where(y > 0, 0.5 / max(n[y > 0].sum(), 1), 0.5 / max(n[y == 0].sum(), 1)) * strength
-    weights = prior.copy()
+    unnamed = x.copy()
+    unnamed[:, -3:] = 0
+    x, y, n = np.vstack([x, unnamed]), np.tile(y, 2), np.tile(n / 2, 2)
+    weights = PRIOR.copy()
     for _ in range(20):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (n * p * (1 - p))[:, None]).T @ x + np.eye(len(prior))
-        weights -= np.linalg.solve(curve, x.T @ (n * (p - y)) + weights - prior)
+        curve = (x * (n * p * (1 - p))[:, None]).T @ x + np.eye(len(PRIOR))
+        weights -= np.linalg.solve(curve, x.T @ (n * (p - y)) + weights - PRIOR)
     return weights
 
 
@@ -249,7 +332,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and n_chars. A null or empty page, or one without content, gives an empty text and 0. An empty
     table gives no rows.
     """
-    weights = train_shapes(pages)
+    weights = train_weights(pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):

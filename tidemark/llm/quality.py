@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import distinct_per_text, hashed_words, text_bytes, text_slices
+from tidemark.llm.storage import small_hashes
 
 BUCKETS = 1 << 18
 LABELLED, UNLABELLED = 12_000, 4_000
@@ -138,8 +139,9 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min(F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)")).alias("good"))
-    known = known.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    pool = documents.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(UNLABELLED).withColumn("good", F.lit(None).cast("int"))
+    known = small_hashes(known, F.xxhash64("doc_id"), LABELLED).orderBy(F.xxhash64("doc_id")).limit(LABELLED)
+    other = F.xxhash64("doc_id", F.lit(1))
+    pool = small_hashes(documents.select("doc_id"), other, UNLABELLED).orderBy(other).limit(UNLABELLED).withColumn("good", F.lit(None).cast("int"))
     ids = known.union(pool).groupBy("doc_id").agg(F.max("good").alias("good"))
     # at most LABELLED + UNLABELLED ids, so that documents are filtered where they are read
     rows = documents.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(ids), "doc_id")

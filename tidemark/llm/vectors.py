@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import small_hashes
+
 
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id (long) and embedding (array of double) of rows that have a direction.
@@ -36,5 +38,5 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 def sample(vectors: DataFrame, rows: int) -> np.ndarray:
     """Unit vectors of the `rows` rows with the smallest hashes of their ids."""
-    found = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("embedding").toArrow()
+    found = small_hashes(vectors, F.xxhash64("vec_id"), rows).orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("embedding").toArrow()
     return unit(matrix(found.column("embedding"))) if found.num_rows else np.zeros((0, 1))
