@@ -196,6 +196,31 @@ def test_licence_statements_name_their_family(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "apache"), (2, 0, "mit"), (3, 0, "unknown")}
 
 
+def test_wrapped_licence_notices_name_their_family(spark):
+    notices = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+            of this software and associated documentation files (the "Software"), to deal
+            in the Software without restriction""",
+        "bsd": """Redistribution and use in source and binary forms, with or
+            without modification, are permitted provided that the following conditions are met:""",
+        "apache": """Licensed under the Apache License,
+            Version 2.0 (the "License"); you may not use this file except in
+            compliance with the License.""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+            it under the terms of the GNU General Public License as published by
+            the Free Software Foundation, either version 3 of the License, or
+            (at your option) any later version."""}
+    texts = {i: f"A first line.\n\n{text}\n\nThe general public came." for i, text in enumerate(notices.values())}
+    texts[4] = "The harbour office issued\nher fishing license in May,\nfree of charge, to the person\nwho had asked for it."
+    texts[5] = "Released under the MIT\n\nlicense plate"  # a blank line ends a notice
+    texts[6] = "word " * 300_000 + "\nReleased under\nthe MIT License.\n" + "word\n" * 100_000
+    found: dict[int, set] = {}
+    for row in licences.licence_statements(spark.createDataFrame(list(texts.items()), SCHEMA)).collect():
+        found.setdefault(row.doc_id, set()).add(row.family)
+    assert {i: names - {"unknown"} for i, names in found.items()} == {i: {name} for i, name in enumerate([*notices])} | {4: set(), 5: set(), 6: {"mit"}}
+    assert licences.licence_statements(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("score", F.lit("own"))
