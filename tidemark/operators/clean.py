@@ -63,14 +63,19 @@ def clean_export(export: DataFrame, zone_fixes: DataFrame) -> DataFrame:
     applied, then '' and 'NA' become null in every text column. Dates are read from their leading
     M/D/YYYY and day, month and year parts become integers. Column order is that of the export.
     """
-    valid = export.where(parts_are_valid())
-    fixed = apply_zone_fixes(valid, zone_fixes)
+    cleaned = clean_columns(apply_zone_fixes(export.where(parts_are_valid()), zone_fixes))
+    extras = [c for c in cleaned.columns if c not in EXPORT_COLUMNS]
+    return cleaned.select(*EXPORT_COLUMNS, *extras)
+
+
+def clean_columns(export: DataFrame) -> DataFrame:
+    """The cleaning of each column alone; parts that are not whole numbers become null."""
     repaired = {
         "species_itis": clean_species_code(F.col("species_itis")),
         "fr_citation": strip_citation_suffix(F.col("fr_citation")),
     }
     out = []
-    for name in fixed.columns:
+    for name in export.columns:
         c = repaired.get(name, F.col(name))
         if name in TEXT_COLUMNS:
             c = blank_or_na_to_null(c)
@@ -79,6 +84,4 @@ def clean_export(export: DataFrame, zone_fixes: DataFrame) -> DataFrame:
         elif name in PART_COLUMNS:
             c = whole_number(c)
         out.append(c.alias(name))
-    cleaned = fixed.select(*out)
-    extras = [c for c in cleaned.columns if c not in EXPORT_COLUMNS]
-    return cleaned.select(*EXPORT_COLUMNS, *extras)
+    return export.select(*out)
