@@ -189,6 +189,16 @@ def test_quality_agrees_with_labels(spark, data_dir):
     assert {(r.doc_id, r.score) for r in quality.score_quality(empty, labels).collect()} == {(1, 1.0), (2, 0.0)}
 
 
+def test_each_quality_view_learns_from_what_the_other_is_sure_of(spark):
+    # made up: only the source tells whether documents without a label are good, and they have words of their own
+    rows = [(i, f"{('alpha', 'beta', 'gamma', 'delta')[i % 2 + 2 * (i >= 400)]} word{i % 7}", f"s{i % 2}", "en", 20) for i in range(1200)]
+    documents = spark.createDataFrame(rows, f"{SCHEMA}, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = quality.train(documents, labels)
+    good, poor = model.text.margins(*quality._text_features(pa.array(["gamma word1", "delta word1"])))
+    assert good > poor + 1
+
+
 def test_licence_statements_name_their_family(spark):
     rows = [(1, "Some text.\nLicensed under the Apache License, Version 2.0.\nmore"), (2, "RELEASED UNDER THE MIT LICENSE"), (3, "He forgot his driver license at home."),
             (4, "nothing of the kind, mit Worten"), (5, None), (6, "")]

@@ -66,6 +66,15 @@ def test_small_groups_of_copies_get_all_their_neighbours(spark, monkeypatch):
     assert few.count() == 6
 
 
+def test_split_lists_and_queries_give_the_same_neighbours(spark, monkeypatch):
+    rows, table = vectors(1200)
+    rows = spark.createDataFrame(table + [(2000 + i, rows[0].tolist()) for i in range(600)], SCHEMA)  # a third is one vector
+    whole = neighbours.nearest(rows, F.lit(True)).collect()
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    split = neighbours.nearest(rows, F.lit(True)).collect()
+    assert len(whole) == 5 * 1800 and {r[:3] for r in whole} == {r[:3] for r in split}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 200)] + [(5, 5), (300, 300), (None, 7)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

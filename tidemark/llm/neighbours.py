@@ -2,8 +2,8 @@
 
 Vectors belong to the lists of their nearest centroids; one near a border is in several lists. A
 query finds its centroids in a small graph and reads the lists whose centroids are not much
-farther than the nearest. Long lists are split into parts, so that no task holds a whole one. Queries
-whose lists hold too few vectors are compared with all vectors.
+farther than the nearest. Long lists and their queries are split into parts, so that no task holds all of
+either. Queries whose lists hold too few vectors are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -93,38 +93,39 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     valid = usable(vectors).dropDuplicates(["vec_id"])
     valid = written(valid, "vectors")
     total = valid.count()
-    schema = "list long, part long, vec_id long, embedding array<double>"
     if not total:
         return valid.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = sample(valid, SAMPLE_ROWS)
     graph = CentroidGraph(centroids(rows, int(np.clip(total // LIST_ROWS, 1, min(MOST_LISTS, len(rows))))))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distances = graph.search(unit(matrix(batch.column("embedding"))), BORDER)
-            order = np.argsort(distances, axis=1, kind="stable")[:, :COPIES]
-            row, rank = np.nonzero(np.isfinite(np.take_along_axis(distances, order, 1)))
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(order[row, rank]), taken.column("vec_id"), taken.column("embedding")],
-                                             ["list", "vec_id", "embedding"])
-
-    postings = written(valid.mapInArrow(listed, "list long, vec_id long, embedding array<double>"), "postings")
-    parts = np.zeros(len(graph.centroids), np.int64)  # at most MOST_LISTS counts
-    for row in postings.groupBy("list").count().collect():
-        parts[row["list"]] = -(-row["count"] // PART_ROWS)
-
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, chosen = np.nonzero(np.isfinite(graph.search(unit(matrix(batch.column("embedding"))), READ)))
-            times = parts[chosen]
-            part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            taken = batch.take(pa.array(np.repeat(row, times)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(chosen, times)), pa.array(part), taken.column("vec_id"), taken.column("embedding")],
-                                             ["list", "part", "vec_id", "embedding"])
-
-    queries = valid.where(is_query).mapInArrow(asked, schema)
-    sizes = F.array([F.lit(int(n)) for n in parts])
-    stored = postings.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.element_at(sizes, (F.col("list") + 1).cast("int")).cast("long")))
+    def listed(rows: DataFrame, ratio: float, most: int) -> DataFrame:
+        """Every row once for each list within `ratio` of its nearest, in the `most` nearest of them."""
+        def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                distances = graph.search(unit(matrix(batch.column("embedding"))), ratio)
+                order = np.argsort(distances, axis=1, kind="stable")[:, :most]
+                row, rank = np.nonzero(np.isfinite(np.take_along_axis(distances, order, 1)))
+                taken = batch.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(order[row, rank]), taken.column("vec_id"), taken.column("embedding")],
+                                                 ["list", "vec_id", "embedding"])
+
+        return rows.mapInArrow(lists, "list long, vec_id long, embedding array<double>")
+
+    def parts(rows: DataFrame) -> Column:
+        """Into how many parts of about PART_ROWS a list's rows are split; there are at most MOST_LISTS lists."""
+        sizes = np.ones(len(graph.centroids), np.int64)
+        for row in rows.groupBy("list").count().collect():
+            sizes[row["list"]] = -(-row["count"] // PART_ROWS)
+        return F.element_at(F.array([F.lit(int(n)) for n in sizes]), (F.col("list") + 1).cast("int"))
+
+    # every part of a list's queries meets every part of its vectors, each pair of parts in a group of its own
+    postings = written(listed(valid, BORDER, COPIES), "postings")
+    queries = written(listed(valid.where(is_query), READ, len(graph.centroids)), "queries")
+    stored_parts, query_parts = parts(postings), parts(queries)
+    stored = postings.select("*", F.pmod(F.xxhash64("vec_id"), stored_parts).cast("int").alias("part"),
+                             F.explode(F.sequence(F.lit(0), query_parts - 1)).alias("query_part"))
+    queries = queries.select("*", F.explode(F.sequence(F.lit(0), stored_parts - 1)).alias("part"),
+                             F.pmod(F.xxhash64("vec_id"), query_parts).cast("int").alias("query_part"))
 
     def scored(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -143,7 +144,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 out["score"] += exact[order].tolist()
         return pa.table([pa.array(out["query_id"], pa.int64()), pa.array(out["vec_id"], pa.int64()), pa.array(out["score"], pa.float64())], names=list(out))
 
-    found = queries.groupBy("list", "part").cogroup(stored.groupBy("list", "part")).applyInArrow(
+    found = queries.groupBy("list", "part", "query_part").cogroup(stored.groupBy("list", "part", "query_part")).applyInArrow(
         scored, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
     found = written(_ranked(found, k), "neighbours")
     complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import distinct_per_text, hashed_words, text_bytes, text_slices
-from tidemark.llm.storage import small_hashes
+from tidemark.llm.storage import small_hashes, written
 
 BUCKETS = 1 << 18
-LABELLED, UNLABELLED = 12_000, 4_000
+LABELLED, EXCHANGED = 12_000, 4_000
 ROUNDS = 3
 SURE = 0.97
 PASSES = 120
@@ -130,67 +130,90 @@ def _calibrated(margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _joined(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of the rows of `a`, then those of `b`."""
+    return np.concatenate([a[0], b[0]]), np.concatenate([a[1], a[1][-1] + b[1][1:]]), np.concatenate([a[2], b[2]])
+
+
 def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Co-trains both views on bounded samples: LABELLED rows of `labels` and UNLABELLED documents.
+    """Co-trains both views on at most LABELLED rows of `labels`, those with the smallest hashes of their ids.
 
-    Samples are the rows with the smallest hashes of their ids. A document is acceptable if its
-    quality is 1 and it is not toxic. A fifth of the labelled rows is kept for calibration. None
-    if no labelled document exists or all have one answer.
+    In every round each view looks at all other documents and labels those it is sure of; at most
+    EXCHANGED of them teach the other view. A document is acceptable if its quality is 1 and it is
+    not toxic. A fifth of the labelled rows is kept for calibration. None if no labelled document
+    exists or all have one answer.
     """
+    documents = documents.select("doc_id", "text", "source", "lang", "n_chars")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min(F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)")).alias("good"))
+        F.min(F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)")).alias("by_text"))
     known = small_hashes(known, F.xxhash64("doc_id"), LABELLED).orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    other = F.xxhash64("doc_id", F.lit(1))
-    pool = small_hashes(documents.select("doc_id"), other, UNLABELLED).orderBy(other).limit(UNLABELLED).withColumn("good", F.lit(None).cast("int"))
-    ids = known.union(pool).groupBy("doc_id").agg(F.max("good").alias("good"))
-    # at most LABELLED + UNLABELLED ids, so that documents are filtered where they are read
-    rows = documents.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(ids), "doc_id")
-    sample = rows.mapInArrow(_sampled, "doc_id long, good int, words array<int>, text_dense array<double>,"
-                                       " tags array<int>, tag_dense array<double>").orderBy("doc_id").toArrow()
-    if not sample.num_rows:
+    known = written(known.withColumn("by_metadata", F.col("by_text")), "labelled")
+    views, (good, _) = _features_of(documents, known)
+    if len(np.unique(good)) < 2:
         return None
-    good = sample.column("good").cast(pa.float64()).to_numpy(zero_copy_only=False)
+    rows = np.arange(len(good))
+    held, learned = rows[::5], np.delete(rows, np.s_[::5])
+    if len(np.unique(good[held])) < 2 or len(np.unique(good[learned])) < 2:
+        held = learned = rows
+    sizes = (BUCKETS, METADATA_BUCKETS)
+    taught = [_chosen(view, learned) for view in views]
+    models = [_fit(*features, good[learned], size) for features, size in zip(taught, sizes, strict=True)]
+    ones = np.ones(len(held))
+    for turn in range(1, ROUNDS):
+        scales = [_calibrated(np.stack([m.margins(*_chosen(view, held)), ones], axis=1), good[held])
+                  for m, view in zip(models, views, strict=True)]
+        sure = written(_sure_labels(documents, models, scales).join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti"), "sure-labels")
+        order = F.xxhash64("doc_id", F.lit(turn))
+        drawn, said = _features_of(documents, small_hashes(sure, order, EXCHANGED).orderBy(order).limit(EXCHANGED))
+        if not len(said[0]):
+            break
+        models = []
+        for k, size in enumerate(sizes):
+            told = np.flatnonzero(~np.isnan(said[1 - k]))
+            models.append(_fit(*_joined(taught[k], _chosen(drawn[k], told)), np.concatenate([good[learned], said[1 - k][told]]), size))
+    margins = np.stack([*(m.margins(*_chosen(view, held)) for m, view in zip(models, views, strict=True)), ones], axis=1)
+    return QualityModel(*models, _calibrated(margins, good[held]))
+
+
+def _sure_labels(documents: DataFrame, models: list[View], scales: list[np.ndarray]) -> DataFrame:
+    """doc_id, by_text and by_metadata of documents that a view is sure of: 1 good, 0 poor, null if unsure."""
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            said = []
+            for model, scale, features in zip(models, scales, (_text_features(batch.column("text")), _metadata_features(batch)), strict=True):
+                chance = _sigmoid(model.margins(*features) * scale[0] + scale[1])
+                said.append(pa.array((chance > 0.5).astype(np.int32), mask=(chance < SURE) & (chance > 1 - SURE)))
+            found = pa.RecordBatch.from_arrays([batch.column("doc_id"), *said], ["doc_id", "by_text", "by_metadata"])
+            yield found.filter(pa.array(said[0].is_valid().to_numpy(False) | said[1].is_valid().to_numpy(False)))
+
+    return documents.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(label, "doc_id long, by_text int, by_metadata int")
+
+
+def _features_of(documents: DataFrame, labelled: DataFrame) -> tuple[list[tuple], list[np.ndarray]]:
+    """Features of both views for the documents in `labelled`, a small table, and their labels by view."""
+    # the ids are few, so documents are filtered where they are read
+    sample = documents.join(F.broadcast(labelled), "doc_id").mapInArrow(
+        _sampled, "doc_id long, by_text int, by_metadata int, words array<int>, text_dense array<double>,"
+                  " tags array<int>, tag_dense array<double>").orderBy("doc_id").toArrow()
+    said = [sample.column(name).cast(pa.float64()).to_numpy(zero_copy_only=False) for name in ("by_text", "by_metadata")]
     views = []
-    for sparse, dense in (("words", "text_dense"), ("tags", "tag_dense")):
+    for sparse, dense in (("words", "text_dense"), ("tags", "tag_dense")) if sample.num_rows else ():
         lists = sample.column(sparse).combine_chunks()
         sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
         flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         views.append((flat, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64),
                       np.stack(sample.column(dense).to_pylist()).astype(float)))
-    labelled = np.flatnonzero(~np.isnan(good))
-    held, learned = labelled[::5], np.delete(labelled, np.s_[::5])
-    if len(np.unique(good[held])) < 2 or len(np.unique(good[learned])) < 2:
-        held = learned = labelled
-    if len(np.unique(good[labelled])) < 2:
-        return None
-    pool = np.flatnonzero(np.isnan(good))
-    answers = [np.full(len(good), np.nan) for _ in views]  # what the other view has labelled
-    sizes = (BUCKETS, METADATA_BUCKETS)
-    for turn in range(ROUNDS):
-        models = []
-        for features, given, size in zip(views, answers, sizes, strict=True):
-            rows = np.concatenate([learned, pool[~np.isnan(given[pool])]])
-            models.append(_fit(*_chosen(features, rows), np.where(np.isnan(good), given, good)[rows], size))
-        if turn == ROUNDS - 1 or not len(pool):
-            break
-        for k, (model, features) in enumerate(zip(models, views, strict=True)):
-            margins = model.margins(*features)
-            scale = _calibrated(np.stack([margins[held], np.ones(len(held))], axis=1), good[held])
-            chance = _sigmoid(margins * scale[0] + scale[1])
-            sure = pool[(chance[pool] >= SURE) | (chance[pool] <= 1 - SURE)]
-            answers[1 - k][sure] = chance[sure] > 0.5
-    margins = np.stack([*(m.margins(*f)[held] for m, f in zip(models, views, strict=True)), np.ones(len(held))], axis=1)
-    return QualityModel(*models, _calibrated(margins, good[held]))
+    return views, said
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features of both views for every row, to train on."""
     for batch in text_slices(batches):
-        columns = [batch.column("doc_id"), batch.column("good")]
+        columns = [batch.column(name) for name in ("doc_id", "by_text", "by_metadata")]
         for indices, offsets, dense in (_text_features(batch.column("text")), _metadata_features(batch)):
             columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(indices, pa.int32())))
             columns.append(pa.array(list(dense), pa.list_(pa.float64())))
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "words", "text_dense", "tags", "tag_dense"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "by_text", "by_metadata", "words", "text_dense", "tags", "tag_dense"])
 
 
 def _scores(model: QualityModel | None, batch: pa.RecordBatch) -> np.ndarray:

@@ -113,8 +113,9 @@ def encode_word_lists(lists: DataFrame, definition: str) -> DataFrame:
     """Replaces the words of each list by their ids, as decimal text; words are parted by new lines.
 
     Lists of one bucket meet in one task, one after the other, so a word is encoded once for all
-    blocks. The task remembers the words of one bucket; past KNOWN_WORDS it starts over, which
-    costs time but changes no result.
+    blocks. Spark splits tasks that would read too much, a single bucket too; each then encodes the
+    words of its own lists. A task remembers the words of one bucket; past KNOWN_WORDS it starts
+    over, which costs time but changes no result.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, at, known = _tokenizer(definition), None, {}
@@ -133,7 +134,7 @@ def encode_word_lists(lists: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("numbers"), pa.array(found, pa.binary())], ["block", "numbers", "ids"])
 
-    return (lists.repartition("bucket").sortWithinPartitions("bucket")
+    return (lists.hint("rebalance", "bucket").sortWithinPartitions("bucket")
             .mapInArrow(encode, "block long, numbers binary, ids binary"))
 
 
