@@ -166,12 +166,15 @@ def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str
 def field_changes(export: DataFrame, fields: list[str] = TRACKED_FIELDS) -> DataFrame:
     """Change log: for consecutive saved versions of a regulation, each tracked field whose text changed.
 
-    Consecutive versions are found by `with_previous`, so a regulation with very many versions
-    is still spread over several tasks.
+    Versions of one save and export time are ordered by their tracked fields, so rows that differ
+    in other columns only are one version and no other column is shuffled. Consecutive versions
+    are found by `with_previous`, so a regulation with very many versions is still spread over
+    several tasks.
     """
-    versions = export.where(F.col("regulation_id").isNotNull() & F.col("last_modified").isNotNull()).distinct()
-    rest = [c for c in versions.columns if c not in ("regulation_id", "last_modified", "exported_at")]
-    paired = with_previous(versions, "regulation_id", ["last_modified", "exported_at", *rest], fields)
+    order = ["last_modified", "exported_at", *fields]
+    versions = (export.where(F.col("regulation_id").isNotNull() & F.col("last_modified").isNotNull())
+                .select("regulation_id", *order).distinct())
+    paired = with_previous(versions, "regulation_id", order, fields)
     paired = paired.where(F.col("_has_prev"))
     changes = F.array(*[
         F.when(~F.col(f"_prev_{f}").eqNullSafe(F.col(f)),

@@ -339,10 +339,10 @@ FROM f JOIN d USING (source_file) LEFT JOIN n USING (source_file)
 _FIELDS = ["value", "management_status", "ineffective_date", "zone", "end_day", "end_month", "end_year",
            "end_time", "notes"]
 
-FIELD_CHANGES_SQL = "WITH v AS (SELECT * , row_number() OVER (PARTITION BY regulation_id ORDER BY last_modified, " \
-    "exported_at NULLS FIRST, " + ", ".join(f"{c} NULLS FIRST" for c in EXPORT_COLUMNS if c not in (
-        "regulation_id", "last_modified", "exported_at")) + \
-    ") AS n FROM (SELECT DISTINCT * FROM reg_export WHERE regulation_id IS NOT NULL AND last_modified IS NOT NULL))\n" + \
+FIELD_CHANGES_SQL = "WITH v AS (SELECT *, row_number() OVER (PARTITION BY regulation_id ORDER BY last_modified, " \
+    "exported_at NULLS FIRST, " + ", ".join(f"{c} NULLS FIRST" for c in _FIELDS) + \
+    ") AS n FROM (SELECT DISTINCT regulation_id, last_modified, exported_at, " + ", ".join(_FIELDS) + \
+    " FROM reg_export WHERE regulation_id IS NOT NULL AND last_modified IS NOT NULL))\n" + \
     "\nUNION ALL\n".join(
         f"SELECT b.regulation_id, b.last_modified, '{f}' AS \"column\", a.{f} AS old_value, b.{f} AS new_value "
         f"FROM v a JOIN v b ON a.regulation_id = b.regulation_id AND b.n = a.n + 1 "
