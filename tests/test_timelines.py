@@ -184,3 +184,36 @@ def test_the_archive_skips_late_versions_and_repeats_redelivered_ones(spark):
     export = export_rows(spark, [dict(regulation_id=i, last_modified=m, exported_at=e) for i, m, e in rows] * 2)
     found = versions.version_archive(export).select("regulation_id", "exported_at", "superseded_at").collect()
     assert sorted(map(tuple, found)) == [(1, at[3], at[5]), (1, at[5], None), (2, at[3], at[4]), (2, at[4], at[5]), (2, at[5], None)]
+
+
+def test_a_span_that_newer_rules_outlast_is_forgotten():
+    """Days are numbers here; all rules are made up for the test."""
+    spans = [("G", 0, 1, 9), ("G", 2, 2, 3), ("G", 4, 3, 20), ("G", 4, 4, 5), ("H", 1, 5, 1)]
+    assert list(timeline._ruling(iter(spans))) == [
+        ("G", 1, None, 0, 1), ("G", 2, None, 2, 3), ("G", 4, None, 4, 5), ("G", 3, None, 6, 20), ("H", 5, None, 1, 1)]
+    assert [piece[1:3] for piece in timeline._ruling(iter(spans), ranks=2)] == [(1, None), (2, 1), (4, 3), (3, 1), (3, None), (5, None)]
+
+
+def _exchanged_rows(df) -> int:
+    """Rows of the largest exchange that a finished DataFrame's plan holds."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    found, waiting = 0, [plan]
+    while waiting:
+        node = waiting.pop()
+        if "Exchange" in node.nodeName() and node.metrics().contains("shuffleRecordsWritten"):
+            found = max(found, node.metrics().apply("shuffleRecordsWritten").value())
+        if "QueryStage" in node.nodeName():
+            waiting.append(node.plan())
+        waiting += [node.children().apply(k) for k in range(node.children().size())]
+    return found
+
+
+@pytest.mark.parametrize("kind", ["CLOSURE", "TRIP LIMIT"])
+def test_occurrences_of_a_weekly_rule_are_not_exchanged(spark, kind):
+    weekly = dict(start_date=dt.date(2010, 1, 1), management_status="WEEKLY RECURRING", start_day_of_week_use="MONDAY",
+                  end_day_of_week_use="FRIDAY", value="CLOSE")
+    history = made_up(spark, [weekly | {"spp_name": f"S{i}"} for i in range(5)], management_type_use=kind)
+    found = (timeline.closure_calendar if kind == "CLOSURE" else timeline.governing_rule_timeline)(history, LAST)
+    assert found.where("status = 'CLOSE'" if kind == "CLOSURE" else "true").count() == 5 * 784
+    assert 0 < _exchanged_rows(found) <= 20

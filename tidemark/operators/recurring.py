@@ -3,8 +3,6 @@ sector and species is closed."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,63 +29,63 @@ def _periods(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
     return rules.withColumns({"_lo": start, "_hi": end}).where(F.col("_lo") <= F.col("_hi"))
 
 
-def _clip(df: DataFrame, s: Column, e: Column) -> DataFrame:
-    s2, e2 = F.greatest(s, F.col("_lo")), F.least(e, F.col("_hi"))
-    return df.select("*", s2.alias("occurrence_start"), e2.alias("occurrence_end")).where(
-        F.col("occurrence_start") <= F.col("occurrence_end"))
-
-
 TIMING_COLUMNS = ["management_status", "start_date", "end_date", "start_month", "start_day", "start_time", "end_month", "end_day",
                   "end_time", "start_day_of_week_use", "end_day_of_week_use"]
 
 
-def dated_occurrences(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def dated_occurrences(rules: DataFrame, first_year: int, last_year: int, once: Column | None = None) -> DataFrame:
     """Every row of recurring `rules` once per occurrence, with occurrence_start and occurrence_end.
 
-    `rules` needs TIMING_COLUMNS; a row without start_date has no occurrences. See
-    `recurring_occurrences` for what recurs when.
+    `rules` needs TIMING_COLUMNS; a row without start_date has no occurrences. Rows for which `once` is
+    true apply from start to end date instead. See `recurring_occurrences` for what recurs when. The
+    rows stay in their partitions.
     """
     columns = rules.columns
     rules = _periods(rules.where(F.col("start_date").isNotNull()), first_year, last_year)
     status = F.col("management_status")
-    years = F.sequence(F.year("_lo"), F.year("_hi"))
-    late = F.when(F.col("start_time") == LATE_START_TIME, 1).otherwise(0)
-    early = F.when(F.col("end_time") == EARLY_END_TIME, 1).otherwise(0)
+    once = F.lit(False) if once is None else F.coalesce(once, F.lit(False))
+    seasonal, monthly, daily, weekly = (~once & (status == s) for s in ("SEASONAL", "MONTHLY RECURRING", "DAILY", "WEEKLY RECURRING"))
+    none = F.lit(None).cast("int")
+
+    # Seasons, months and years (of daily rules) run from a day of one month to a day of another, counted
+    # from year 0, every so many months. One can begin before the first day and reach into it.
+    def month(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day) - 1
+
+    valid = F.col("start_month").between(1, 12) & F.col("end_month").between(1, 12)
+    january = (F.year("_lo") - 1) * 12
+    months = (F.when(seasonal & valid, F.sequence(january + F.col("start_month") - 1, F.year("_hi") * 12 + F.col("start_month") - 1, F.lit(12)))
+              .when(monthly, F.sequence(month("_lo") - 1, month("_hi"))).when(daily, F.sequence(january + 12, F.year("_hi") * 12, F.lit(12))))
     first_day, last_day = F.coalesce("start_day", F.lit(1)), F.coalesce("end_day", F.lit(31))
-
-    # a season starting in the previous year can reach into the first year, hence one year earlier
-    seasonal = rules.where(status == "SEASONAL").select(
-        "*", F.explode(F.sequence(F.year("_lo") - 1, F.year("_hi"))).alias("_y"))
-    s = _day_in_month(date_from_parts(F.col("_y"), F.col("start_month"), F.lit(1)), first_day)
-    e0, e1 = (_day_in_month(date_from_parts(F.col("_y") + n, F.col("end_month"), F.lit(1)), last_day) for n in (0, 1))
-    known = seasonal.where(s.isNotNull() & e0.isNotNull())
-    seasonal = _clip(known, F.date_add(s, late), F.date_sub(F.when(e0 < s, e1).otherwise(e0), early))
-
-    monthly = rules.where(status == "MONTHLY RECURRING").select(
-        "*", F.explode(F.sequence(F.add_months(F.trunc("_lo", "month"), -1), F.trunc("_hi", "month"),
-                                  F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    ms, me0 = _day_in_month(F.col("_m"), first_day), _day_in_month(F.col("_m"), last_day)
-    me = F.when(me0 < ms, _day_in_month(F.add_months("_m", 1), last_day)).otherwise(me0)
-    monthly = _clip(monthly, F.date_add(ms, late), F.date_sub(me, early))
-
-    # a week from Saturday to Monday can begin in the week before the first day, hence one week earlier
-    day_arr = F.array(*map(F.lit, WEEKDAYS))
-    monday = F.date_sub("_lo", (F.pmod(F.dayofweek("_lo") + 5, F.lit(7)) + 7).cast("int"))
-    weekly = rules.where(status == "WEEKLY RECURRING").select(
-        "*", F.explode(F.sequence(monday, F.col("_hi"), F.expr("INTERVAL 7 DAYS"))).alias("_w"))
-    sw = F.coalesce(F.array_position(day_arr, F.col("start_day_of_week_use")), F.lit(1))
-    ew = F.coalesce(F.nullif(F.array_position(day_arr, F.col("end_day_of_week_use")), F.lit(0)), F.lit(7))
-    sw = F.when(sw == 0, 1).otherwise(sw)
-    ws = F.date_add("_w", (sw - 1).cast("int"))
-    we0 = F.date_add("_w", (ew - 1).cast("int"))
-    we = F.when(we0 < ws, F.date_add(we0, 7)).otherwise(we0)
-    weekly = _clip(weekly, ws, we)
-
-    daily = rules.where(status == "DAILY").select("*", F.explode(years).alias("_y"))
-    daily = _clip(daily, F.make_date("_y", F.lit(1), F.lit(1)), F.make_date("_y", F.lit(12), F.lit(31)))
-
-    kinds = [df.select(*columns, "occurrence_start", "occurrence_end") for df in (seasonal, monthly, weekly, daily)]
-    return reduce(DataFrame.unionByName, kinds)
+    # Weeks run from one weekday to another, all else from the first day to the last.
+    monday = F.unix_date("_lo") - F.pmod(F.dayofweek("_lo") + 5, F.lit(7)) - 7
+    days = F.when(weekly, F.sequence(monday, F.unix_date("_hi"), F.lit(7))).when(once, F.array(F.unix_date("_lo")))
+    weekdays = F.array(*map(F.lit, WEEKDAYS))
+    sw, ew = (F.nullif(F.array_position(weekdays, F.col(c)).cast("int"), F.lit(0)) for c in ("start_day_of_week_use", "end_day_of_week_use"))
+    sw, ew = F.coalesce(sw, F.lit(1)) - 1, F.coalesce(ew, F.lit(7)) - 1
+    # worked out once per rule: the rows of each number only add and compare
+    timed = rules.select(
+        *columns, "_lo", "_hi", F.coalesce(seasonal | monthly | daily, F.lit(False)).alias("_by_month"),
+        F.when(daily, 1).when(seasonal | monthly, first_day).when(weekly, sw).otherwise(0).cast("int").alias("_from"),
+        F.when(daily, 31).when(seasonal | monthly, last_day).when(weekly, F.when(ew < sw, ew + 7).otherwise(ew))
+        .otherwise(F.datediff("_hi", "_lo")).cast("int").alias("_to"),
+        F.when(seasonal, F.col("end_month") - F.col("start_month")).when(daily, 11).when(monthly, 0).otherwise(none).cast("int").alias("_months"),
+        F.when(monthly, 1).otherwise(12).alias("_every"),
+        F.when((seasonal | monthly) & (F.col("start_time") == LATE_START_TIME), 1).otherwise(0).alias("_late"),
+        F.when((seasonal | monthly) & (F.col("end_time") == EARLY_END_TIME), 1).otherwise(0).alias("_early"),
+        F.coalesce(months, days).alias("_numbers"))
+    each = timed.withColumn("_n", F.explode("_numbers"))
+
+    def day_of(number: Column, day: str) -> Column:
+        return _day_in_month(F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1)), F.col(day))
+
+    n, by_month = F.col("_n"), F.col("_by_month")
+    start, end = day_of(n, "_from"), day_of(n + F.col("_months"), "_to")
+    end = F.when(end < start, day_of(n + F.col("_months") + F.col("_every"), "_to")).otherwise(end)
+    start = F.when(by_month, F.date_add(start, F.col("_late"))).otherwise(F.date_from_unix_date(n + F.col("_from")))
+    end = F.when(by_month, F.date_sub(end, F.col("_early"))).otherwise(F.date_from_unix_date(n + F.col("_to")))
+    return each.select(*columns, F.greatest(start, "_lo").alias("occurrence_start"), F.least(end, "_hi").alias("occurrence_end")).where(
+        F.col("occurrence_start") <= F.col("occurrence_end"))
 
 
 def recurring_occurrences(history: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:

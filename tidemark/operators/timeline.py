@@ -1,26 +1,32 @@
 """Who governs when: overlapping periods of force turned into timelines without overlaps.
 
-Where periods overlap, the one that began last rules, and an older one returns when it ends. To find
-the ruling period of a day without comparing periods with each other, each period is cut into dyadic
-date ranges: at most two of every length 1, 2, 4, 8 ... days. Each range keeps the latest of its periods
-only, and a day asks the few ranges that hold it. A group of any size so takes a bounded number of rows
-per day, and its ranges spread over tasks.
+Where periods overlap, the one that began last rules, and an older one returns when it ends. The rules
+of a group are dealt to one task before their periods are worked out, so the many periods of recurring
+rules never leave it. They pass in the order in which they begin. A period is forgotten once newer ones
+outlast it, so what a task remembers is bounded by the days of a timeline, not by the rules of a group.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import batched, chain, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.recurring import TIMING_COLUMNS, dated_occurrences
+from tidemark.session import written
 
 ID = "regulation_id"
 CALENDAR_GROUP = ["fmp", "sector_use", "spp_type", "spp_name"]
 RULE_GROUP = ["fmp", "sector_use", "spp_type", "spp_name", "zone_use", "management_type_use", "value_type", "value_rate"]
 # Statuses of rules that apply during their dated occurrences only, not all through their period of force.
 OCCURRING = ["SEASONAL", "MONTHLY RECURRING", "WEEKLY RECURRING"]
+RULES_PER_TASK = 20_000
+PERIODS_AT_ONCE = 50_000
 
 
 def last_day_of(export: DataFrame) -> dt.date:
@@ -30,19 +36,17 @@ def last_day_of(export: DataFrame) -> dt.date:
 
 
 def rule_spans(rows: DataFrame, columns: list[str], last_day: dt.date) -> DataFrame:
-    """Days on which rules apply, up to `last_day`: `columns`, first and last, without repeats.
+    """Days on which rules apply, up to `last_day`: `columns`, first and last; repeated rows repeat theirs.
 
     Recurring closures and limits apply during each occurrence, all others from start to end date.
     Rules without a start date and spans without days are left out.
     """
     rows = rows.where(F.col("start_date").isNotNull() & (F.col("start_date") <= F.lit(last_day)))
     occurring = F.coalesce(F.col("management_status").isin(OCCURRING), F.lit(False))
-    end = F.least(F.coalesce("end_date", F.lit(last_day)), F.lit(last_day))
-    steady = rows.where(~occurring).select(*columns, F.col("start_date").alias("first"), end.alias("last"))
-    kept = list(dict.fromkeys([*columns, *TIMING_COLUMNS]))
-    dated = dated_occurrences(rows.where(occurring).select(*kept).distinct(), 1, last_day.year).select(
+    rows = rows.select(*dict.fromkeys([*columns, *TIMING_COLUMNS])).withColumn(
+        "end_date", F.when(occurring, F.col("end_date")).otherwise(F.least(F.coalesce("end_date", F.lit(last_day)), F.lit(last_day))))
+    return dated_occurrences(rows, 1, last_day.year, once=~occurring).select(
         *columns, F.col("occurrence_start").alias("first"), F.col("occurrence_end").alias("last"))
-    return steady.where("first <= last").unionByName(dated).distinct()
 
 
 def _key(columns: list[str]) -> tuple[Column, Column]:
@@ -51,62 +55,101 @@ def _key(columns: list[str]) -> tuple[Column, Column]:
     return F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")
 
 
-# The dyadic ranges that make up the days `from` to before `to`. Range number p of 2**k days is 32 * p + k.
-_RANGES = """filter(flatten(transform(sequence(0, int(log2(to - from))), k -> transform(
-    array(struct(shiftright(from + shiftleft(1L, k) - 1, k) as low, shiftright(to, k) as high)),
-    x -> array(if(x.low < x.high and x.low % 2 = 1, x.low * 32 + k, null),
-               if(x.low < x.high and x.high % 2 = 1, (x.high - 1) * 32 + k, null)))[0])), x -> x is not null)"""
+def _spans_in_order(rows: DataFrame, columns: list[str], last_day: dt.date) -> DataFrame:
+    """Spans of the rules of each group (a, b), all in one task, by the rest of `columns`, where `first` is
+    the day on which a span begins. Days are numbers."""
+    tasks = max(1, rows.count() // RULES_PER_TASK)
+    kept = [c for c in columns if c != "first"]
+    dealt = rows.select(*dict.fromkeys(["a", "b", *kept, *TIMING_COLUMNS])).repartition(tasks, "a", "b")
+    spans = rule_spans(dealt, ["a", "b", *kept], last_day).select(
+        "a", "b", *[F.unix_date("first").alias(c) if c == "first" else c for c in columns], F.unix_date("last").alias("last"))
+    return spans.sortWithinPartitions("a", "b", *columns)
 
 
-def _by_ranges(spans: DataFrame, keys: list[str], last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The spans once per dyadic range that they cover, and for each day on which the ruling claim of a
-    group can change the ranges to ask: keys, back (days before `last_day`) and range."""
-    # days count backwards from the last one, so that they are small numbers
-    spans = spans.withColumns({"from": F.datediff(F.lit(last_day), "last").cast("long"),
-                               "to": (F.datediff(F.lit(last_day), "first") + 1).cast("long")}).withColumn("ranges", F.expr(_RANGES)).checkpoint()
-    lengths = spans.groupBy(*keys).agg(F.bit_or(F.expr("aggregate(ranges, 0, (m, r) -> m | shiftleft(1, int(r % 32)))")).alias("lengths"))
-    changes = spans.select(*keys, F.explode(F.array(F.col("to") - 1, F.col("from") - 1)).alias("back")).distinct()
-    asked = changes.join(lengths, keys).select(*keys, "back", F.explode(F.expr(
-        "transform(filter(sequence(0, 31), k -> shiftright(lengths, k) % 2 = 1), k -> shiftright(back, k) * 32 + k)")).alias("range"))
-    return spans.withColumn("range", F.explode("ranges")), asked
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return chain.from_iterable(zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns), strict=True) for batch in batches)
 
 
-def ruling(spans: DataFrame, keys: list[str], last_day: dt.date) -> DataFrame:
-    """The ruling claim of each group from each day on which it can change.
+def _ruling(spans: Iterator[tuple], ranks: int = 1) -> Iterator[tuple]:
+    """Who rules when: (group, rule, next rule, first day, last day) without overlaps, in order.
 
-    `spans` has the non-null columns `keys`, which name a group, the dates first and last, and a number
-    `claim` that orders the spans of a group: the greatest one rules. Returns keys, day and claim, null
-    where no span covers the day. Every group ends with the day after its last span.
+    `spans` gives (group, first, rule, last) by group, first day and rule: a later span goes before
+    those before it. With `ranks` of 2, the next rule is the one that would rule without the first, or
+    None. Neighbouring days with the same rules can come in several pieces.
     """
-    ranged, asked = _by_ranges(spans.select(*keys, "claim", "first", "last"), keys, last_day)
-    best = ranged.groupBy(*keys, "range").agg(F.max("claim").alias("claim"))
-    return (asked.join(best, [*keys, "range"], "left").groupBy(*keys, "back").agg(F.max("claim").alias("claim"))
-            .select(*keys, F.date_sub(F.lit(last_day), F.col("back").cast("int")).alias("day"), "claim"))
-
-
-def _runs(changes: DataFrame, same: str, last_day: dt.date) -> DataFrame:
-    """The longest runs of days of each group (a, b) with equal `same`: period_start and period_end.
-
-    A group has at most one row per day, however many rules it has, so its window fits a task.
-    """
-    by_day = Window.partitionBy("a", "b").orderBy("day")
-    begun = changes.withColumn("before", F.lag(F.struct(same)).over(by_day)).where(
-        F.col("before").isNull() | ~F.col(f"before.{same}").eqNullSafe(F.col(same)))
-    return begun.select("a", "b", same, F.col("day").alias("period_start"),
-                        F.date_sub(F.coalesce(F.lead("day").over(by_day), F.date_add(F.lit(last_day), 1)), 1).alias("period_end"))
-
-
-# A claim is the span's first day and the regulation in one number, so that the later start wins and
-# then the greater id. Ids are below half of this factor.
-_DAY_FACTOR, _HALF_FACTOR = "20000000000000000000", "10000000000000000000"
-
-
-def _limit_claims(history: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Rows of the rules that govern a group other than closures, and their spans with a claim each."""
+    group, day, line = None, 0, []  # in line: [rule, last day, a newer rule that lasts as long]
+    for new_group, first, rule, last in chain(spans, [(None, 0, None, 0)]):
+        while line and (new_group != group or day < first):
+            top = line[-1]
+            if top[1] < day:
+                line.pop()
+                continue
+            end, following = top[1] if new_group != group else min(top[1], first - 1), None
+            at = len(line) - 2
+            while ranks > 1 and at >= 0 and following is None:
+                if line[at][1] < day:
+                    del line[at]
+                elif line[at][0] != top[0]:
+                    following, end = line[at][0], min(end, line[at][1])
+                at -= 1
+            yield group, top[0], following, day, end
+            day = end + 1
+        group, day = new_group, first
+        # spans that newer ones of enough rules outlast never count again
+        at, longer = len(line) - 1, set()
+        while at >= 0:
+            other = line[at]
+            if other[1] > last:
+                longer.add(other[0])
+                if len(longer) == ranks:
+                    break
+            elif ranks == 1 or other[0] == rule or other[2] not in (None, rule):
+                del line[at]
+            else:
+                other[2] = rule
+            at -= 1
+        line.append([rule, last, None])
+
+
+def _joined(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    """Joins neighbouring pieces (group, status, first day, last day) of one group and status."""
+    run = None
+    for group, status, first, last in pieces:
+        if run and run[0] == group and run[1] == status and run[3] + 1 == first:
+            run[3] = last
+            continue
+        if run:
+            yield tuple(run)
+        run = [group, status, first, last]
+    if run:
+        yield tuple(run)
+
+
+def _packed(periods: Iterator[tuple], status: str, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Rows a, b, status, starts and ends: the periods ((a, b), status, first, last) in a few lists for each."""
+    for some in batched(periods, PERIODS_AT_ONCE):
+        found: dict[tuple, tuple[list, list]] = {}
+        for group, value, first, last in some:
+            starts, ends = found.setdefault((*group, value), ([], []))
+            starts.append(first)
+            ends.append(last)
+        offsets = pa.array(np.cumsum([0, *(len(starts) for starts, _ in found.values())]), pa.int32())
+        days = [pa.array(list(chain.from_iterable(x[k] for x in found.values())), pa.int32()).cast(pa.date32()) for k in (0, 1)]
+        a, b, values = zip(*found, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(values, kind),
+                                          *(pa.ListArray.from_arrays(offsets, d) for d in days)], ["a", "b", status, "starts", "ends"])
+
+
+def _unpacked(periods: DataFrame, columns: list[str], others: list[str]) -> DataFrame:
+    """One row per period of the lists that `_packed` makes."""
+    return periods.select(*columns, *others, F.inline(F.arrays_zip(F.col("starts").alias("period_start"), F.col("ends").alias("period_end")))).select(
+        *columns, "period_start", "period_end", *others)
+
+
+def _rules(history: DataFrame) -> DataFrame:
+    """Rows of the rules that govern a group other than closures."""
     rows = history.where((F.col("reg_removed") == 0) & F.col(ID).isNotNull() & (F.col("management_type_use") != "CLOSURE"))
-    rows = rows.select(*_key(RULE_GROUP), *RULE_GROUP, ID, "value", "value_units", "adjustment", *TIMING_COLUMNS).distinct().checkpoint()
-    claim = F.expr(f"datediff(first, date'0001-01-01') * {_DAY_FACTOR} + {ID}")
-    return rows, rule_spans(rows, ["a", "b", ID], last_day).withColumn("claim", claim)
+    return written(rows.select(*_key(RULE_GROUP), *RULE_GROUP, ID, "value", "value_units", "adjustment", *TIMING_COLUMNS).distinct(), "rules")
 
 
 def governing_rule_timeline(history: DataFrame, last_day: dt.date) -> DataFrame:
@@ -118,12 +161,16 @@ def governing_rule_timeline(history: DataFrame, last_day: dt.date) -> DataFrame:
     applies. One row per longest run of days governed by one regulation, both ends included; days
     without a rule have none. Nulls in a group's columns are equal.
     """
-    rows, spans = _limit_claims(history, last_day)
-    changes = ruling(spans, ["a", "b"], last_day)
-    changes = changes.withColumn(ID, F.expr(f"cast(claim - ((claim + {_HALF_FACTOR}) div {_DAY_FACTOR}) * {_DAY_FACTOR} as bigint)"))
+    rows = _rules(history)
+
+    def governing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = (((a, b), first, rule, last) for a, b, first, rule, last in _rows(batches))
+        pieces = ((group, rule, first, last) for group, rule, _, first, last in _ruling(spans))
+        return _packed(_joined(pieces), ID, pa.int64())
+
+    periods = _spans_in_order(rows, ["first", ID], last_day).mapInArrow(governing, f"a long, b long, {ID} long, starts array<date>, ends array<date>")
     named = rows.select("a", "b", *RULE_GROUP, ID, "value", "value_units").distinct()
-    return _runs(changes, ID, last_day).join(named, ["a", "b", ID]).select(
-        *RULE_GROUP, "period_start", "period_end", ID, "value", "value_units")
+    return _unpacked(periods.join(named, ["a", "b", ID]), RULE_GROUP, [ID, "value", "value_units"])
 
 
 def redundant_rules(history: DataFrame, last_day: dt.date) -> DataFrame:
@@ -134,22 +181,31 @@ def redundant_rules(history: DataFrame, last_day: dt.date) -> DataFrame:
     redundant too. Each is judged alone, so two equal rules are both redundant. Adjustments never are.
     Returns regulation_id, fmp, management_type_use, value, value_units and governs.
     """
-    rows, spans = _limit_claims(history, last_day)
-    ranged, asked = _by_ranges(spans, ["a", "b"], last_day)
-
-    def two_best(claims: DataFrame, place: str) -> DataFrame:
-        in_line = Window.partitionBy("a", "b", place).orderBy(F.desc("claim"))
-        each = claims.groupBy("a", "b", place, ID).agg(F.max("claim").alias("claim"))
-        return each.withColumn("rank", F.row_number().over(in_line)).where("rank <= 2").drop("rank")
-
-    best = two_best(two_best(ranged, "range").join(asked.where("back >= 0"), ["a", "b", "range"]), "back")
-    pairs = best.groupBy("a", "b", "back").agg(F.max_by(ID, "claim").alias(ID), F.min_by(ID, "claim").alias("next")).select(
-        "a", "b", ID, F.when(F.col("next") != F.col(ID), F.col("next")).alias("next")).distinct()
+    rows = _rules(history)
+
+    def in_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each rule that applies, as `next` of none; each that governs, with the next in line at the time."""
+        applying: set[int] = set()
+
+        def seen(spans: Iterator[tuple]) -> Iterator[tuple]:
+            for a, b, first, rule, last in spans:
+                applying.add(rule)
+                yield (a, b), first, rule, last
+
+        for some in batched(_ruling(seen(_rows(batches)), ranks=2), PERIODS_AT_ONCE):
+            found = [(*group, rule, following, True) for group, rule, following in dict.fromkeys(x[:3] for x in some)]
+            found += [(None, None, rule, None, False) for rule in applying]
+            applying.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if k == 4 else pa.int64()) for k, c in enumerate(zip(*found, strict=True))],
+                                             ["a", "b", ID, "next", "rules"])
+
+    met = written(_spans_in_order(rows, ["first", ID], last_day).mapInArrow(in_line, f"a long, b long, {ID} long, next long, rules boolean"), "in-line")
+    pairs = met.where("rules").drop("rules").distinct()
     values = rows.select("a", "b", ID, F.struct("value", "value_units").alias("gives")).distinct()
     compared = pairs.join(values, ["a", "b", ID]).join(
         values.select("a", "b", F.col(ID).alias("next"), F.col("gives").alias("next_gives")), ["a", "b", "next"], "left")
     governing = compared.groupBy(ID).agg(F.max(F.col("next_gives").isNull() | (F.to_json("gives") != F.to_json("next_gives"))).alias("needed"))
-    applying = spans.select(ID).distinct().join(
+    applying = met.select(ID).distinct().join(
         rows.where("adjustment is null or adjustment <> 1").select(ID, "fmp", "management_type_use", "value", "value_units").distinct(), ID)
     return applying.join(governing, ID, "left").where("needed is null or not needed").select(
         ID, "fmp", "management_type_use", "value", "value_units", F.col("needed").isNotNull().alias("governs"))
@@ -164,17 +220,50 @@ def closure_calendar(history: DataFrame, last_day: dt.date) -> DataFrame:
     """
     rows = history.where((F.col("reg_removed") == 0) & F.col(ID).isNotNull() & (F.col("management_type_use") == "CLOSURE")
                          & F.col("value").isin("CLOSE", "OPEN"))
-    rows = rows.select(*_key(CALENDAR_GROUP), F.xxhash64(F.to_json(F.struct("zone_use"))).alias("zone"), *CALENDAR_GROUP, "value",
-                       *TIMING_COLUMNS).distinct().checkpoint()
-    claim = F.expr("datediff(first, date'0001-01-01') * 2 + if(value = 'CLOSE', 1, 0)")
-    zones = ruling(rule_spans(rows, ["a", "b", "zone", "value"], last_day).withColumn("claim", claim), ["a", "b", "zone"], last_day)
-    zones = zones.withColumn("closed", F.coalesce(F.col("claim") % 2, F.lit(0)))
-    step = F.col("closed") - F.lag("closed", 1, 0).over(Window.partitionBy("a", "b", "zone").orderBy("day"))
-    steps = zones.withColumn("step", step).where(F.col("day") <= F.lit(last_day)).groupBy("a", "b", "day").agg(F.sum("step").alias("step"))
-    closed_zones = F.sum("step").over(Window.partitionBy("a", "b").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
-    days = steps.withColumn("status", F.when(closed_zones > 0, "CLOSE").otherwise("OPEN"))
-    return _runs(days, "status", last_day).join(rows.select("a", "b", *CALENDAR_GROUP).distinct(), ["a", "b"]).select(
-        *CALENDAR_GROUP, "period_start", "period_end", "status")
+    rows = written(rows.select(*_key(CALENDAR_GROUP), F.xxhash64(F.to_json(F.struct("zone_use"))).alias("zone"), *CALENDAR_GROUP,
+                               (F.col("value") == "CLOSE").alias("closed"), *TIMING_COLUMNS).distinct(), "closures")
+    end = (last_day - dt.date(1970, 1, 1)).days
+
+    def calendar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = (((a, b, zone), first, closed, last) for a, b, zone, first, closed, last in _rows(batches))
+        return _packed(_closed_or_open(_ruling(spans), end), "closed", pa.bool_())
+
+    periods = _spans_in_order(rows, ["zone", "first", "closed"], last_day).mapInArrow(
+        calendar, "a long, b long, closed boolean, starts array<date>, ends array<date>")
+    named = periods.join(rows.select("a", "b", *CALENDAR_GROUP).distinct(), ["a", "b"])
+    return _unpacked(named.withColumn("status", F.when(F.col("closed"), "CLOSE").otherwise("OPEN")), CALENDAR_GROUP, ["status"])
+
+
+def _closed_or_open(pieces: Iterator[tuple], end: int) -> Iterator[tuple]:
+    """Alternating periods ((a, b), closed, first day, last day) from a group's first span to the day `end`.
+
+    `pieces` says for each zone in turn when it is open or closed; one closed zone closes the group.
+    """
+    def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        out: list[tuple[int, int]] = []
+        for first, last in sorted(spans):
+            if out and first <= out[-1][1] + 1:
+                out[-1] = out[-1][0], max(last, out[-1][1])
+            else:
+                out.append((first, last))
+        return out
+
+    for group, own in groupby(pieces, lambda piece: piece[0][:2]):
+        begin, closed, limit = end, [], PERIODS_AT_ONCE
+        for _, is_closed, _, first, last in own:
+            begin = min(begin, first)
+            if is_closed:
+                closed.append((first, last))
+            if len(closed) > limit:
+                closed = merged(closed)
+                limit = 2 * len(closed) + PERIODS_AT_ONCE
+        for first, last in merged(closed):
+            if begin < first:
+                yield group, False, begin, first - 1
+            yield group, True, first, last
+            begin = last + 1
+        if begin <= end:
+            yield group, False, begin, end
 
 
 def landings_in_closures(landings: DataFrame, calendar: DataFrame) -> DataFrame:
