@@ -100,6 +100,23 @@ def test_configurations_hold_every_piece_in_few_sequences():
     assert sum(times for _, times in found) <= 1.01 * (counts @ np.arange(1025)) / 1024 + 1
 
 
+def test_packing_keeps_the_ids_of_pieces_out_of_python(spark, capsys):
+    """Pieces made up for the test: places depend on lengths, so the large column of ids stays behind."""
+    pieces = spark.range(300).selectExpr("id as doc_id", "id % 9 + 1 as length", "sequence(1, int(id % 9 + 1)) as ids")
+    packed = packing.pack(pieces, 10, ["doc_id"])
+    packed.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    filled: dict[int, list] = {}
+    for r in packed.collect():
+        assert r.ids == list(range(1, r.doc_id % 9 + 2))
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in filled.values():
+        places.sort()
+        assert [offset for offset, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert sum(n for _, n in places) <= 10
+    assert sum(map(len, filled.values())) == 300
+
+
 def test_packed_pieces_give_back_the_token_ids(spark):
     texts = [None, "", "word " * 3000, *odd_texts(300)]
     rows = [*enumerate(texts), (5, texts[5])]
