@@ -149,3 +149,14 @@ def test_long_pages_and_empty_tables_of_pages(spark):
     rows = html.extract_text(spark.createDataFrame([(1, "u", page, "own", 1), (1, "u", page, "own", 1)], schema)).collect()
     assert len(rows) == 2 and rows[0] == rows[1] and rows[0].n_chars > 0.9 * sum(sizes * 5)
     assert html.extract_text(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_single_precision_vectors_are_exchanged_as_such(spark, monkeypatch):
+    rows, _ = vectors(300)
+    kept, write = {}, vector_links.written
+    monkeypatch.setattr(vector_links, "written", lambda df, name: kept.setdefault(name, write(df, name)))
+    single = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = sorted(vector_links.similar_vectors(single).collect())
+    assert kept["vector-classes"].schema["embedding"].dataType.simpleString() == "array<float>"
+    kept.clear()
+    assert found == sorted(vector_links.similar_vectors(single.withColumn("embedding", F.col("embedding").cast("array<double>"))).collect())
