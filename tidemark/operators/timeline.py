@@ -266,23 +266,33 @@ def _closed_or_open(pieces: Iterator[tuple], end: int) -> Iterator[tuple]:
             yield group, False, begin, end
 
 
+def _daily(landings: DataFrame, group: list[str]) -> DataFrame:
+    """Landings and catch per group and day; a and b stand for the group's columns."""
+    return landings.select(*_key(group), "day", "catch").groupBy("a", "b", "day").agg(
+        F.count("*").alias("landings"), F.sum(F.coalesce("catch", F.lit(0.0))).alias("catch"))
+
+
 def landings_in_closures(landings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Landings and catch per plan, sector and year, and how much of both fell in closed periods.
 
     `landings` has the columns of CALENDAR_GROUP, day and catch (null counts 0), one row per landing;
     `calendar` is a `closure_calendar`. Days that it doesn't cover are open. Landings are summed per day
-    before they meet the calendar, where each day takes the status of the period that began last.
+    before they meet the calendar, where each day takes the status of the period that began last. A
+    group's names stay behind until its days are summed per year.
     """
-    daily = landings.groupBy(*CALENDAR_GROUP, "day").agg(F.count("*").alias("landings"), F.sum(F.coalesce("catch", F.lit(0.0))).alias("catch"))
-    starts = calendar.select(*CALENDAR_GROUP, F.col("period_start").alias("day"), "status", F.lit(0).alias("order"))
+    daily = _daily(landings, CALENDAR_GROUP)
+    starts = calendar.select(*_key(CALENDAR_GROUP), F.col("period_start").alias("day"), "status", F.lit(0).alias("order"))
     both = starts.unionByName(daily.withColumn("order", F.lit(1)), allowMissingColumns=True)
-    so_far = Window.partitionBy(*CALENDAR_GROUP).orderBy("day", "order").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("a", "b").orderBy("day", "order").rowsBetween(Window.unboundedPreceding, 0)
     closed = F.col("status_then") == "CLOSE"
     met = both.withColumn("status_then", F.last("status", ignorenulls=True).over(so_far)).where("landings is not null")
-    return met.groupBy("fmp", "sector_use", F.year("day").alias("year")).agg(
+    per_group = met.groupBy("a", "b", F.year("day").alias("year")).agg(
         F.sum("landings").alias("landings"),
         F.sum(F.when(closed, F.col("landings")).otherwise(0)).alias("closed_landings"),
         F.sum(F.when(closed, F.col("catch")).otherwise(0.0)).alias("closed_catch"))
+    named = landings.select(*_key(CALENDAR_GROUP), "fmp", "sector_use").distinct()
+    return per_group.join(named, ["a", "b"]).groupBy("fmp", "sector_use", "year").agg(
+        *[F.sum(c).alias(c) for c in ("landings", "closed_landings", "closed_catch")])
 
 
 def catch_limits(timeline: DataFrame, mgmt_types: DataFrame) -> DataFrame:
