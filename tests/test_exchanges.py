@@ -39,3 +39,13 @@ def test_landings_are_exchanged_without_the_names_of_their_group(spark):
     found = timeline.landings_in_closures(landings, calendar)
     assert exchanged_bytes(found) < 300 * len(LONG)
     assert [tuple(r) for r in found.collect()] == [(LONG, "R", 2020, 2000, 14, 14.0)]
+
+
+def test_catch_is_exchanged_without_the_names_of_its_group(spark):
+    first, group = dt.date(2020, 1, 1), f"{GROUP}, zone_use string, management_type_use string, value_type string, value_rate string"
+    names = (LONG, "R", None, "S", None, "QUOTA", None, None)
+    landings = spark.createDataFrame([(*names, first + dt.timedelta(days=i), 1.0) for i in range(300)], f"{group}, day date, catch double")
+    limits = spark.createDataFrame([(*names, first, dt.date(2020, 12, 31), 200.0)], f"{group}, period_start date, period_end date, limit double")
+    found = timeline.catch_against_limits(landings, limits)
+    assert exchanged_bytes(found) < 100 * len(LONG)
+    assert [tuple(r) for r in found.collect()] == [(*names, 2020, 300, 300.0, first + dt.timedelta(days=199), 100.0)]

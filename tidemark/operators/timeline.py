@@ -314,18 +314,20 @@ def catch_against_limits(landings: DataFrame, limits: DataFrame) -> DataFrame:
     comes from `catch_limits`. A landing counts if a limit of its group governs on its day. reached_on is
     the first landing day on which the catch since 1 January is at least the limit governing that day,
     and catch_after what was landed on later days of that year. Landings are summed per day first, so a
-    group has at most one row per day, however many landings it has.
+    group has at most one row per day, however many landings it has. Its names are added at the end.
     """
-    daily = landings.groupBy(*RULE_GROUP, "day").agg(F.count("*").alias("landings"), F.sum(F.coalesce("catch", F.lit(0.0))).alias("catch"))
-    starts = limits.select(*RULE_GROUP, F.col("period_start").alias("day"), F.struct("period_end", "limit").alias("rule"), F.lit(0).alias("order"))
+    daily = _daily(landings, RULE_GROUP)
+    starts = limits.select(*_key(RULE_GROUP), F.col("period_start").alias("day"), F.struct("period_end", "limit").alias("rule"), F.lit(0).alias("order"))
     both = starts.unionByName(daily.withColumn("order", F.lit(1)), allowMissingColumns=True)
-    so_far = Window.partitionBy(*RULE_GROUP).orderBy("day", "order").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("a", "b").orderBy("day", "order").rowsBetween(Window.unboundedPreceding, 0)
     met = both.withColumn("rule", F.last("rule", ignorenulls=True).over(so_far)).where(
         F.col("landings").isNotNull() & (F.col("day") <= F.col("rule.period_end"))).withColumn("year", F.year("day"))
-    in_year = Window.partitionBy(*RULE_GROUP, "year")
+    in_year = Window.partitionBy("a", "b", "year")
     total = F.sum("catch").over(in_year.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     reached = met.withColumn("total", total).withColumn(
         "reached_on", F.min(F.when(F.col("total") >= F.col("rule.limit"), F.col("day"))).over(in_year))
-    return reached.groupBy(*RULE_GROUP, "year").agg(
+    per_year = reached.groupBy("a", "b", "year").agg(
         F.sum("landings").alias("landings"), F.sum("catch").alias("catch"), F.first("reached_on").alias("reached_on"),
         F.sum(F.when(F.col("day") > F.col("reached_on"), F.col("catch")).otherwise(0.0)).alias("catch_after"))
+    named = limits.select(*_key(RULE_GROUP), *RULE_GROUP).distinct()
+    return per_year.join(named, ["a", "b"]).select(*RULE_GROUP, "year", "landings", "catch", "reached_on", "catch_after")
