@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import timeline
+from tidemark.operators import recurring, timeline
 
 LONG = "A LONG NAME " * 400
 GROUP = "fmp string, sector_use string, spp_type string, spp_name string"
@@ -29,6 +29,18 @@ def exchanged_bytes(df) -> int:
     return total
 
 
+def reads(spark, history):
+    """`history`, counting in an accumulator how often its rows are worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return history.mapInArrow(count, history.schema), seen
+
+
 def test_landings_are_exchanged_without_the_names_of_their_group(spark):
     first = dt.date(2020, 1, 1)
     landings = spark.range(2000).select(
@@ -49,3 +61,27 @@ def test_catch_is_exchanged_without_the_names_of_its_group(spark):
     found = timeline.catch_against_limits(landings, limits)
     assert exchanged_bytes(found) < 100 * len(LONG)
     assert [tuple(r) for r in found.collect()] == [(*names, 2020, 300, 300.0, first + dt.timedelta(days=199), 100.0)]
+
+
+def recurring_history(spark):
+    names = {"fmp": "P", "sector_use": "R", "spp_name": "S", "management_type_use": "CLOSURE", "value": "CLOSE"}
+    rule = dict(regulation_id=1, status_type="RECURRING", management_status="SEASONAL", start_date=dt.date(2020, 1, 1), start_month=3, start_day=1,
+                end_month=3, end_day=10, exported_at=dt.datetime(2021, 6, 1), **names)
+    other = dict(regulation_id=2, status_type="ONCE", start_date=dt.date(2018, 5, 1), exported_at=dt.datetime(2022, 6, 1), management_type_use="QUOTA")
+    schema = ("regulation_id long, fmp string, sector_use string, spp_name string, management_type_use string, value string, status_type string, "
+              "management_status string, start_date date, end_date date, start_month int, start_day int, start_time string, end_month int, end_day int, "
+              "end_time string, start_day_of_week_use string, end_day_of_week_use string, exported_at timestamp")
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in (rule, rule, other)], schema)
+
+
+def test_occurrences_read_the_history_once_and_stay_in_their_task(spark):
+    history, seen = reads(spark, recurring_history(spark))
+    found = recurring.recurring_occurrences(history)
+    # the years come from all rows: the other rule's export is the latest
+    assert sorted(r.year for r in found.collect()) == [2020, 2021, 2022]
+    assert seen.value == 3
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Generate") < plan.index("RepartitionByExpression")
+    executed = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in executed[:executed.index("Generate")]

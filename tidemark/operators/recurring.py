@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import date_from_parts
 from tidemark.schema import EARLY_END_TIME, LATE_START_TIME, WEEKDAYS
+from tidemark.session import written
 
 ID = "regulation_id"
+# A weekly rule can have thousands of occurrences, all worked out by one task.
+RULES_PER_TASK = 5_000
+
 
 def _day_in_month(month_start: Column, day: Column) -> Column:
     """The day'th day of a month, or its last day where the month is shorter."""
@@ -22,6 +26,23 @@ def calendar_years(history: DataFrame) -> tuple[int, int]:
     return first or 1, exported or last or 1
 
 
+def _rules_and_years(history: DataFrame, rules: Column, columns: list[str], first_year: int | None,
+                     last_year: int | None) -> tuple[DataFrame, int, int]:
+    """Distinct `columns` of the rows for which `rules` is true, and the years to report on.
+
+    Without years, those of the whole history count (see `calendar_years`), which is read only once: of
+    all other rows, only what their years depend on is kept.
+    """
+    if first_year is not None and last_year is not None:
+        return history.where(rules).select(*columns).distinct(), first_year, last_year
+    is_rule = F.coalesce(rules, F.lit(False))
+    year_start = F.trunc("start_date", "year")
+    kept = [F.when(is_rule, F.col(c)).otherwise(year_start if c == "start_date" else None).alias(c) for c in columns]
+    rows = written(history.select(is_rule.alias("_rule"), F.trunc("exported_at", "year").alias("exported_at"), *kept).distinct(), "rules")
+    first, last = calendar_years(rows)
+    return rows.where("_rule").select(*columns).distinct(), first_year or first, last_year or last
+
+
 def _periods(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
     lo, hi = F.make_date(F.lit(first_year), F.lit(1), F.lit(1)), F.make_date(F.lit(last_year), F.lit(12), F.lit(31))
     start = F.greatest(F.col("start_date"), lo)
@@ -98,14 +119,16 @@ def recurring_occurrences(history: DataFrame, first_year: int | None = None, las
     year. Missing days or weekdays take the whole month or week, and a day that a month lacks is
     its last day. A start at 11:59 PM counts from the next day, an end at 12:01 AM until the day
     before. A season without a valid start and end month gives no rows.
+
+    Rows that can give the same occurrence are dealt to one task before they are expanded, so
+    occurrences never leave the task that works them out.
     """
-    if first_year is None or last_year is None:
-        first, last = calendar_years(history)
-        first_year, last_year = first_year or first, last_year or last
     named = [ID, "fmp", "sector_use", "spp_name", "management_type_use", "value"]
-    rules = (history.where((F.col("status_type") == "RECURRING") & F.col(ID).isNotNull() & F.col("start_date").isNotNull())
-             .select(*named, *TIMING_COLUMNS).distinct())
-    return dated_occurrences(rules, first_year, last_year).select(
+    recurs = (F.col("status_type") == "RECURRING") & F.col(ID).isNotNull() & F.col("start_date").isNotNull()
+    rules, first_year, last_year = _rules_and_years(history, recurs, [*named, *TIMING_COLUMNS], first_year, last_year)
+    rules = written(rules, "recurring")
+    dealt = rules.repartition(max(1, rules.count() // RULES_PER_TASK), *named)
+    return dated_occurrences(dealt, first_year, last_year).select(
         *named, "management_status", F.year("occurrence_start").alias("year"), "occurrence_start", "occurrence_end",
         (F.datediff("occurrence_end", "occurrence_start") + 1).cast("int").alias("days")).distinct()
 
