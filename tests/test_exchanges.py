@@ -85,3 +85,9 @@ def test_occurrences_read_the_history_once_and_stay_in_their_task(spark):
     assert plan.index("Aggregate") < plan.index("Generate") < plan.index("RepartitionByExpression")
     executed = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in executed[:executed.index("Generate")]
+
+
+def test_closed_days_read_the_history_once(spark):
+    history, seen = reads(spark, recurring_history(spark))
+    assert sorted((r.year, r.closed_days) for r in recurring.closed_days_per_year(history).collect()) == [(2020, 10), (2021, 10), (2022, 10)]
+    assert seen.value == 3

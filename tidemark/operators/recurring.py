@@ -147,13 +147,12 @@ def closed_days_per_year(history: DataFrame, first_year: int | None = None, last
     kind are summed per day and run through in date order, with each year's first day added as a
     boundary so that every segment lies in one year.
     """
-    if first_year is None or last_year is None:
-        first, last = calendar_years(history)
-        first_year, last_year = first_year or first, last_year or last
-    rows = history.where((F.col("management_type_use") == "CLOSURE") & F.col("value").isin("CLOSE", "OPEN")
-                         & F.col(ID).isNotNull() & F.col("start_date").isNotNull())
+    closures = ((F.col("management_type_use") == "CLOSURE") & F.col("value").isin("CLOSE", "OPEN")
+                & F.col(ID).isNotNull() & F.col("start_date").isNotNull())
     for c in GROUP:
-        rows = rows.where(F.col(c).isNotNull())
+        closures &= F.col(c).isNotNull()
+    columns = [*GROUP, ID, "management_type_use", "value", "status_type", *TIMING_COLUMNS]
+    rows, first_year, last_year = _rules_and_years(history, closures, columns, first_year, last_year)
     once = _periods(rows.where(F.col("status_type") != "RECURRING")
                     .select(*GROUP, ID, "value", "start_date", "end_date").distinct(), first_year, last_year)
     once = once.select(*GROUP, "value", F.col("_lo").alias("s"), F.col("_hi").alias("e"))
