@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import recurring, timeline
+from tidemark.operators import predict, recurring, timeline
 
 LONG = "A LONG NAME " * 400
 GROUP = "fmp string, sector_use string, spp_type string, spp_name string"
@@ -91,3 +91,11 @@ def test_closed_days_read_the_history_once(spark):
     history, seen = reads(spark, recurring_history(spark))
     assert sorted((r.year, r.closed_days) for r in recurring.closed_days_per_year(history).collect()) == [(2020, 10), (2021, 10), (2022, 10)]
     assert seen.value == 3
+
+
+def test_categories_are_learned_from_one_read_of_the_history(spark):
+    rows = [(i, "P", "QUOTA" if i % 2 else "CLOSURE", "1", None, None if i > 7 else "Limits" if i % 2 else "Controls") for i in range(10)]
+    history, seen = reads(spark, spark.createDataFrame(
+        rows, "regulation_id long, fmp string, management_type string, value string, notes string, management_category string"))
+    assert {r.regulation_id: r.predicted_category for r in predict.predict_missing_category(history).collect()} == {8: "Controls", 9: "Limits"}
+    assert seen.value == 10

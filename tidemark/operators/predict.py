@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import written
+
 ID = "regulation_id"
 FEATURE_BITS = 18
 
@@ -47,8 +49,11 @@ def _scorer(model: PipelineModel) -> PipelineModel:
 
 
 def predict_missing_category(history: DataFrame) -> DataFrame:
-    """Each regulation without a category, with the predicted category and the model's confidence."""
-    examples = _examples(history)
+    """Each regulation without a category, with the predicted category and the model's confidence.
+
+    The examples are written first: training reads them several times.
+    """
+    examples = written(_examples(history), "examples")
     labelled = examples.where(F.col("management_category").isNotNull())
     blank = examples.where(F.col("management_category").isNull()).drop("management_category")
     model = fit_category_model(labelled)
