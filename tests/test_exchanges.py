@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import predict, recurring, timeline
+from tests.rows import export_rows
+from tidemark.operators import predict, recurring, timeline, versions
 
 LONG = "A LONG NAME " * 400
 GROUP = "fmp string, sector_use string, spp_type string, spp_name string"
@@ -63,6 +64,13 @@ def test_catch_is_exchanged_without_the_names_of_its_group(spark):
     assert [tuple(r) for r in found.collect()] == [(*names, 2020, 300, 300.0, first + dt.timedelta(days=199), 100.0)]
 
 
+def test_repeated_rows_are_found_without_exchanging_whole_rows(spark):
+    rows = [dict(regulation_id=i % 150, notes=LONG if i % 2 else None, action=None if i % 2 else LONG) for i in range(200)]
+    export = export_rows(spark, rows)
+    assert exchanged_bytes(versions.duplicate_rows(export)) < 50 * len(LONG)
+    assert sorted((r.regulation_id, r.copies) for r in versions.duplicate_rows(export).collect()) == [(i, 2) for i in range(50)]
+
+
 def recurring_history(spark):
     names = {"fmp": "P", "sector_use": "R", "spp_name": "S", "management_type_use": "CLOSURE", "value": "CLOSE"}
     rule = dict(regulation_id=1, status_type="RECURRING", management_status="SEASONAL", start_date=dt.date(2020, 1, 1), start_month=3, start_day=1,
