@@ -71,6 +71,14 @@ def test_repeated_rows_are_found_without_exchanging_whole_rows(spark):
     assert sorted((r.regulation_id, r.copies) for r in versions.duplicate_rows(export).collect()) == [(i, 2) for i in range(50)]
 
 
+def test_export_summary_counts_repeats_without_exchanging_whole_rows(spark):
+    # the first two differ only in which of two columns holds the text
+    export = export_rows(spark, [dict(regulation_id=1, notes=LONG), dict(regulation_id=1, action=LONG)] + [dict(regulation_id=i, notes=LONG) for i in range(1, 90)])
+    summary = versions.export_batch_summary(export)
+    assert exchanged_bytes(summary) < 50 * len(LONG)
+    assert [(r.rows, r.repeated_rows, r.distinct_ids) for r in summary.collect()] == [(91, 1, 89)]
+
+
 def recurring_history(spark):
     names = {"fmp": "P", "sector_use": "R", "spp_name": "S", "management_type_use": "CLOSURE", "value": "CLOSE"}
     rule = dict(regulation_id=1, status_type="RECURRING", management_status="SEASONAL", start_date=dt.date(2020, 1, 1), start_month=3, start_day=1,
